@@ -20,7 +20,10 @@ from roadlens.operators import ranking, reshape, spatial
 from roadlens.plans.inputs import CleanZone, Exports
 from roadlens.plans.oracle import CLEANED_CTES as _CTES
 from roadlens.plans.oracle import crash_year_sql as _year
+from roadlens.plans.oracle import age_band_sql as _band
+from roadlens.plans.oracle import fatal_age_band_sql as _fatal_band
 from roadlens.plans.oracle import lenient_int_sql as _int
+from roadlens.plans.oracle import period_sql as _period
 from roadlens.schemas import CRASH_KEY
 from roadlens.sources.sinks import FolderTables
 
@@ -447,3 +450,134 @@ SELECT {_year('crash_date')} AS year, count(*) AS total_crashes,
        count(*) FILTER (WHERE crash_type = '{INJURY_OR_TOW}') AS injury_crashes
 FROM cc GROUP BY 1
 """
+
+TOP_VEHICLE_MAKES_SQL = f"""
+WITH {_CTES},
+pairs AS (
+  SELECT v.make FROM cc JOIN cv v ON cc.crash_record_id = v.crash_record_id
+  JOIN cp p ON cc.crash_record_id = p.crash_record_id
+  WHERE {_int('p.age')} BETWEEN 18 AND 65 AND v.make <> 'UNKNOWN'),
+m AS (SELECT make, count(*) AS total_crash_make FROM pairs GROUP BY make),
+r AS (SELECT make, total_crash_make,
+        CAST(total_crash_make AS DOUBLE) / CAST(sum(total_crash_make) OVER () AS DOUBLE) AS frequency,
+        dense_rank() OVER (ORDER BY total_crash_make DESC) AS rank FROM m)
+SELECT make, frequency, CAST(rank AS INTEGER) AS rank, total_crash_make FROM r WHERE rank <= 19
+"""
+
+DRIVERS_BY_PERIOD_AND_AGE_SQL = f"""
+WITH {_CTES},
+pairs AS (
+  SELECT {_period(_int('cc.crash_hour'))} AS period_of_day, {_band(_int('p.age'))} AS band
+  FROM cc JOIN cp p ON cc.crash_record_id = p.crash_record_id
+  WHERE p.person_type = 'DRIVER' AND {_int('p.age')} > 0)
+SELECT period_of_day,
+  NULLIF(count(*) FILTER (WHERE band = '25-35'), 0) AS age_25_35,
+  NULLIF(count(*) FILTER (WHERE band = '36-60'), 0) AS age_36_60,
+  NULLIF(count(*) FILTER (WHERE band = '60-70'), 0) AS age_60_70,
+  NULLIF(count(*) FILTER (WHERE band = '70+'), 0) AS age_70_plus,
+  NULLIF(count(*) FILTER (WHERE band = '<25'), 0) AS age_under_25
+FROM pairs GROUP BY period_of_day
+"""
+
+
+def _by_key_and_period_sql(key: str) -> str:
+    return f"""
+WITH {_CTES},
+b AS (SELECT {_int(key)} AS {key}, {_period(_int('crash_hour'))} AS period FROM cc)
+SELECT {key},
+  count({key}) FILTER (WHERE period = 'afternoon') AS afternoon,
+  count({key}) FILTER (WHERE period = 'late morning') AS late_morning,
+  count({key}) FILTER (WHERE period = 'morning') AS morning,
+  count({key}) FILTER (WHERE period = 'night time') AS night_time,
+  count({key}) AS total
+FROM b GROUP BY {key} ORDER BY {key} NULLS FIRST
+"""
+
+
+CRASHES_BY_MONTH_AND_PERIOD_SQL = _by_key_and_period_sql("crash_month")
+CRASHES_BY_WEEKDAY_AND_PERIOD_SQL = _by_key_and_period_sql("crash_day_of_week")
+
+# The previous calendar year is taken as the latest year with crash data.
+FATAL_CAUSES_BY_AGE_SQL = f"""
+WITH {_CTES},
+y AS (SELECT max({_year('crash_date')}) AS y FROM cc),
+pairs AS (
+  SELECT {_fatal_band(_int('p.age'))} AS age_range,
+         trim(replace(cc.prim_contributory_cause, '.', '_')) AS cause
+  FROM cc JOIN cp p ON cc.crash_record_id = p.crash_record_id
+  WHERE {_year('cc.crash_date')} = (SELECT y FROM y) AND {_int('cc.injuries_fatal')} > 0),
+counts AS (SELECT age_range, cause, count(*) AS n FROM pairs WHERE cause IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, dense_rank() OVER (PARTITION BY age_range ORDER BY n DESC) AS r FROM counts),
+k AS (SELECT DISTINCT cause FROM ranked WHERE r <= 5 AND cause <> '{UNDETERMINED_CAUSE}'),
+bands AS (SELECT DISTINCT age_range FROM pairs),
+t AS (SELECT b.age_range,
+        coalesce(sum(c.n) FILTER (WHERE c.cause <> '{UNDETERMINED_CAUSE}'), 0) AS t
+      FROM bands b LEFT JOIN counts c ON c.age_range = b.age_range GROUP BY 1),
+cells AS (SELECT b.age_range, k.cause, coalesce(c.n, 0) AS n
+          FROM bands b CROSS JOIN k
+          LEFT JOIN counts c ON c.age_range = b.age_range AND c.cause = k.cause),
+kept AS (SELECT age_range, sum(n) AS kn FROM cells GROUP BY 1)
+SELECT cells.age_range, cells.cause,
+       CASE WHEN t.t = 0 THEN NULL ELSE CAST(100 * cells.n AS DOUBLE) / CAST(t.t AS DOUBLE) END AS percent
+FROM cells JOIN t ON cells.age_range = t.age_range
+UNION ALL
+SELECT t.age_range, '{OTHERS}',
+       CASE WHEN t.t = 0 THEN NULL
+            ELSE CAST(100 * (t.t - coalesce(kept.kn, 0)) AS DOUBLE) / CAST(t.t AS DOUBLE) END
+FROM t LEFT JOIN kept ON kept.age_range = t.age_range
+"""
+
+CRASHES_BY_TYPE_SQL = f"""
+WITH {_CTES}
+SELECT crash_type, count(*) AS count FROM cc WHERE crash_type IS NOT NULL GROUP BY 1
+"""
+
+REPEAT_INVOLVEMENT_SQL = f"""
+WITH {_CTES},
+pairs AS (SELECT p.person_id, {_band(_int('p.age'))} AS age_range
+          FROM cp p JOIN cc ON cc.crash_record_id = p.crash_record_id WHERE {_int('p.age')} > 0),
+n AS (SELECT person_id, age_range, count(*) AS num_accidents FROM pairs GROUP BY 1, 2),
+a AS (SELECT *, avg(num_accidents) OVER (PARTITION BY age_range) AS avg_num_accidents FROM n)
+SELECT person_id, age_range, num_accidents, avg_num_accidents FROM a WHERE avg_num_accidents > 1
+"""
+
+MAKE_FREQUENCY_PROFILE_SQL = """
+WITH v AS (SELECT crash_unit_id, NULLIF(trim(make), '') AS make FROM vehicles),
+m AS (SELECT make, count(*) AS make_count FROM v GROUP BY make),
+s AS (SELECT make, make_count, sum(make_count) OVER () AS total,
+             dense_rank() OVER (ORDER BY make_count) AS freq_rank FROM m)
+SELECT v.crash_unit_id, v.make, s.make_count, CAST(s.total AS BIGINT) AS total,
+       CAST(s.make_count AS DOUBLE) / CAST(s.total AS DOUBLE) AS frequency,
+       CAST(s.freq_rank AS INTEGER) AS freq_rank
+FROM v JOIN s ON v.make IS NOT DISTINCT FROM s.make
+"""
+
+CAUSE_MIX_BY_YEAR_SQL = f"""
+WITH {_CTES},
+c AS (SELECT {_year('crash_date')} AS year, trim(replace(prim_contributory_cause, '.', '_')) AS cause,
+             count(*) AS crashes FROM cc GROUP BY 1, 2)
+SELECT year, cause, crashes,
+       CAST(crashes AS DOUBLE) / CAST(sum(crashes) OVER (PARTITION BY year) AS DOUBLE) AS share FROM c
+"""
+
+CRASHES_BY_HOUR_AND_WEEKDAY_SQL = f"""
+WITH {_CTES}
+SELECT {_int('crash_day_of_week')} AS crash_day_of_week, {_int('crash_hour')} AS crash_hour,
+       count(*) AS crashes FROM cc GROUP BY 1, 2
+"""
+
+PEOPLE_BY_AGE_BAND_SQL = f"""
+WITH {_CTES}
+SELECT person_type, {_band(_int('age'))} AS age_range, count(*) AS people
+FROM cp WHERE {_int('age')} > 0 GROUP BY 1, 2
+"""
+
+TYPED_CRASHES_SQL = f"""
+WITH {_CTES}
+SELECT crash_record_id, try_strptime(crash_date, '%m/%d/%Y %I:%M:%S %p') AS crash_ts,
+       {_year('crash_date')} AS crash_year, {_int('crash_hour')} AS crash_hour,
+       {_int('crash_month')} AS crash_month, {_int('crash_day_of_week')} AS crash_day_of_week,
+       crash_type, {_int('injuries_fatal')} AS injuries_fatal, prim_contributory_cause,
+       TRY_CAST(latitude AS DOUBLE) AS latitude, TRY_CAST(longitude AS DOUBLE) AS longitude
+FROM cc
+"""

@@ -48,3 +48,34 @@ CLEANED_VEHICLES = (
 
 # WITH-clause entries: cc (cleaned crashes), cp (cleaned people), cv (cleaned vehicles).
 CLEANED_CTES = f"cc AS ({CLEANED_CRASHES}), cp AS ({CLEANED_PEOPLE}), cv AS ({CLEANED_VEHICLES})"
+
+
+def period_sql(hour: str) -> str:
+    """Period of day of an integer hour expression."""
+    return (f"(CASE WHEN {hour} BETWEEN 5 AND 9 THEN 'morning' "
+            f"WHEN {hour} BETWEEN 10 AND 13 THEN 'late morning' "
+            f"WHEN {hour} BETWEEN 14 AND 19 THEN 'afternoon' ELSE 'night time' END)")
+
+
+def age_band_sql(age: str) -> str:
+    """Age band of a positive integer age expression."""
+    return (f"(CASE WHEN {age} BETWEEN 1 AND 25 THEN '<25' WHEN {age} BETWEEN 26 AND 35 THEN '25-35' "
+            f"WHEN {age} BETWEEN 36 AND 60 THEN '36-60' WHEN {age} BETWEEN 61 AND 70 THEN '60-70' "
+            f"WHEN {age} > 70 THEN '70+' END)")
+
+
+def fatal_age_band_sql(age: str) -> str:
+    """Age band of the fatal-cause report."""
+    return (f"(CASE WHEN {age} BETWEEN 0 AND 20 THEN '<21' WHEN {age} BETWEEN 21 AND 25 THEN '21-25' "
+            f"WHEN {age} BETWEEN 26 AND 35 THEN '26-35' WHEN {age} BETWEEN 36 AND 65 THEN '36-65' "
+            f"ELSE '60+' END)")
+
+
+def congestion_level_sql(traffic: str) -> str:
+    """Congestion level of an integer traffic expression."""
+    return (f"(CASE WHEN {traffic} = -1 THEN 'UNKNOWN' WHEN {traffic} = 0 THEN 'NO_TRAFFIC' "
+            f"WHEN {traffic} BETWEEN 1 AND 10 THEN 'HIGH_CONGESTION' "
+            f"WHEN {traffic} BETWEEN 11 AND 15 THEN 'MODERATE_CONGESTION' "
+            f"WHEN {traffic} BETWEEN 16 AND 25 THEN 'MILD_CONGESTION' "
+            f"WHEN {traffic} BETWEEN 26 AND 35 THEN 'BASIC_UNBLOCKED' "
+            f"WHEN {traffic} > 35 THEN 'UNBLOCKED' ELSE 'NO_VALUE' END)")
