@@ -18,6 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The null budget tests all 41 crash columns at once. With every column
+    # renamed by the landing projection, constraint propagation enumerates
+    # alias substitutions of that predicate and exhausts the driver's memory
+    # once the table meets a join and a union.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,7 +40,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def build_session(app_name: str = "roadlens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session configured for the jobs in this package."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
