@@ -31,7 +31,12 @@ def object_fields(obj, fields: list[str]) -> list[Column]:
     obj = F.col(obj) if isinstance(obj, str) else obj
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     parsed = F.from_json(obj, schema)
-    return [F.coalesce(_number_text(obj, f), parsed[f]).alias(f) for f in fields]
+    # One pattern test per object; only objects holding a bare number pay for
+    # the per-field extraction.
+    has_number = obj.rlike(r"\"\s*:\s*-?[0-9]")
+    bare = has_number & is_json_object(obj)
+    return [F.when(bare, F.coalesce(_number_text(obj, f), parsed[f]))
+            .otherwise(parsed[f]).alias(f) for f in fields]
 
 
 def is_json_object(obj) -> Column:
