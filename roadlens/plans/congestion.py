@@ -10,15 +10,18 @@ test each reading's start point against broadcast region shapes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens import session
 from roadlens.functions import bands
 from roadlens.functions.casts import lenient_double, lenient_int
 from roadlens.functions.json_fields import object_fields
 from roadlens.operators import spatial
 from roadlens.operators.prefix import prior_max
+from roadlens.plans.oracle import congestion_level_sql, lenient_int_sql
 from roadlens.schemas import SEGMENT_DOUBLE_FIELDS, SEGMENT_FIELDS, SEGMENT_TEXT_FIELDS
+from roadlens.sources import tables, topic
 
 WINDOW = "10 seconds"
 SLIDE = "8 seconds"
@@ -188,3 +191,106 @@ def late_record_audit(records: DataFrame, delay_seconds: float = 15.0) -> DataFr
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lateness") > delay_seconds).alias("late_records"),
         F.max("lateness").alias("max_lateness_seconds"))
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return topic.recorded_topic(spark, folder, "segment_messages")
+
+
+def decode_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    return decode_segments(_records(spark, folder))
+
+
+def segment_regions_job(spark: SparkSession, folder: str) -> DataFrame:
+    shapes = session.materialize(spatial.prepare_regions(tables.landed(spark, folder, "regions")))
+    return segment_regions(decode_segments(_records(spark, folder)), shapes, shapes.count())
+
+
+def dedup_segment_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup_messages(_records(spark, folder))
+
+
+def late_record_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_record_audit(_records(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _text(f: str) -> str:
+    return f"json_extract_string(obj, '$.\"{f}\"')"
+
+
+_DECODED = f"""
+m AS (SELECT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS v FROM segment_messages),
+o AS (SELECT *, CASE WHEN NOT coalesce(json_valid(v), false) THEN '{{}}'
+                     WHEN json_type(v) = 'OBJECT' THEN v ELSE '{{}}' END AS obj FROM m),
+t AS (SELECT "partition", "offset", "timestamp", key,
+             {', '.join(f"{_text(f)} AS {f}" for f in SEGMENT_FIELDS)} FROM o),
+d AS (SELECT "partition", "offset", "timestamp", key,
+             {', '.join(SEGMENT_TEXT_FIELDS)},
+             {', '.join(f'TRY_CAST({f} AS DOUBLE) AS {f}' for f in SEGMENT_DOUBLE_FIELDS)},
+             _last_updt, {lenient_int_sql('_traffic')} AS traffic,
+             {congestion_level_sql(lenient_int_sql('_traffic'))} AS congestion_level FROM t)"""
+
+DECODE_SEGMENTS_SQL = f"""
+WITH {_DECODED}
+SELECT * FROM d
+"""
+
+# A record at instant t lies in the window starting at 8 * floor(t / 8) s and,
+# when t mod 8 < 2 s, also in the one before.
+_WINDOWED = f"""{_DECODED},
+us AS (SELECT *, epoch_us("timestamp") AS t_us FROM d),
+w AS (SELECT *, t_us - t_us % 8000000 AS s_us FROM us
+      UNION ALL
+      SELECT *, t_us - t_us % 8000000 - 8000000 FROM us WHERE t_us % 8000000 < 2000000),
+ww AS (SELECT *, make_timestamp(s_us) AS window_start,
+              make_timestamp(s_us + 10000000) AS window_end FROM w)"""
+
+CONGESTION_COUNTS_SQL = f"""
+WITH {_WINDOWED}
+SELECT window_start, window_end, congestion_level, count(*) AS count FROM ww
+WHERE congestion_level <> 'UNKNOWN' GROUP BY 1, 2, 3
+"""
+
+CONGESTED_LENGTH_SQL = f"""
+WITH {_WINDOWED}
+SELECT window_start, window_end, congestion_level, sum(_length) AS total_length FROM ww
+WHERE congestion_level = 'HIGH_CONGESTION' GROUP BY 1, 2, 3
+"""
+
+DISTINCT_SEGMENTS_BY_LEVEL_SQL = f"""
+WITH {_WINDOWED}
+SELECT window_start, window_end, congestion_level, count(DISTINCT segmentid) AS segments FROM ww
+WHERE congestion_level <> 'UNKNOWN' AND segmentid IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+LATEST_SEGMENT_STATE_SQL = f"""
+WITH {_DECODED},
+r AS (SELECT *, row_number() OVER (PARTITION BY segmentid
+                                   ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM d WHERE segmentid IS NOT NULL)
+SELECT segmentid, "timestamp", traffic, congestion_level, _last_updt, start_lon, _lif_lat
+FROM r WHERE rn = 1
+"""
+
+DEDUP_SEGMENT_MESSAGES_SQL = """
+SELECT min(struct_pack(p := "partition", o := "offset")).p AS "partition",
+       min(struct_pack(p := "partition", o := "offset")).o AS "offset",
+       key, value, "timestamp", count(*) AS copies
+FROM segment_messages GROUP BY key, value, "timestamp"
+"""
+
+LATE_RECORD_AUDIT_SQL = """
+WITH u AS (SELECT DISTINCT "partition", "offset", epoch_us("timestamp") AS t FROM segment_messages),
+p AS (SELECT *, max(t) OVER (PARTITION BY "partition" ORDER BY "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM u),
+l AS (SELECT *, CASE WHEN prior IS NULL OR prior <= t THEN 0.0 ELSE (prior - t) / 1000000.0 END AS lateness FROM p)
+SELECT "partition", count(*) AS records, count(*) FILTER (WHERE lateness > 15) AS late_records,
+       max(lateness) AS max_lateness_seconds FROM l GROUP BY 1
+"""
