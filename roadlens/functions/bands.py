@@ -38,13 +38,26 @@ HIGH_CONGESTION = "HIGH_CONGESTION"
 
 
 def band(value, table, default: str | None = None) -> Column:
-    """Label ``value`` by the first range of ``table`` that holds it."""
+    """Label integer ``value`` by the range of ``table`` that holds it.
+
+    The labels of every integer from just below the lowest bound to just above
+    the highest are laid out in one array, and the value, clamped into that
+    span, indexes it. The value is referenced once: a filter on a band is
+    pushed below the projection that defines the value and inlines its
+    definition, so a chain of comparisons would copy a costly value (a parsed
+    JSON field, say) into every branch.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    expr = None
-    for low, high, label in table:
-        cond = v >= low if high is None else v.between(low, high)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(F.lit(default))
+    lowest = min(low for low, _, _ in table) - 1
+    highest = max(low if high is None else high for low, high, _ in table) + 1
+    labels = []
+    for x in range(lowest, highest + 1):
+        hit = [label for low, high, label in table if low <= x and (high is None or x <= high)]
+        labels.append(hit[0] if hit else default)
+    # Nulls clamp to the lowest slot, which is below every range.
+    clamped = F.least(F.greatest(v.cast("int"), F.lit(lowest)), F.lit(highest))
+    return F.element_at(F.array(*[F.lit(x) for x in labels]).cast("array<string>"),
+                        clamped - F.lit(lowest - 1))
 
 
 def age_band(age) -> Column:

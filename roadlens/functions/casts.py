@@ -9,10 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction, or a
-# bare fraction. Exponents, words and empty text do not match.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
 # Crash dates: month/day/year with a 12-hour clock and AM or PM.
 CRASH_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
@@ -29,12 +25,18 @@ def _col(c) -> Column:
 
 def lenient_int(c) -> Column:
     """Text to int: trimmed plain decimals truncate toward zero; anything else,
-    exponents and values beyond the int range give null."""
+    exponents and values beyond the int range give null.
+
+    Each step rewrites the previous one's result, so the text is referenced
+    once and a filter that inlines this expression copies its input once: a
+    bare fraction gains a zero integer part, a plain decimal keeps its sign and
+    integer part, and what is then not an optional sign and digits is null.
+    """
     text = F.trim(_col(c))
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(text.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
+    # "$10$2" is group 1, a literal zero, then group 2 (there is no group 10).
+    with_whole = F.regexp_replace(text, r"^([+-]?)(\.[0-9]+)$", "$10$2")
+    whole = F.regexp_replace(with_whole, r"^([+-]?[0-9]+)(\.[0-9]*)?$", "$1")
+    return F.nullif(F.regexp_extract(whole, r"^([+-]?[0-9]+)$", 1), F.lit("")).try_cast("int")
 
 
 def lenient_double(c) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,21 +22,29 @@ def _number_text(obj: Column, field: str) -> Column:
     return F.nullif(F.regexp_extract(obj, pattern, 1), F.lit(""))
 
 
-def object_fields(obj, fields: list[str]) -> list[Column]:
-    """Declared ``fields`` of JSON object text as text columns named by field.
+def select_object_fields(df: DataFrame, obj: str, fields: list[str], keep: list) -> DataFrame:
+    """``keep`` and the declared ``fields`` of the JSON object text in column
+    ``obj``, as text columns named by field.
 
     A JSON string gives its value, a bare number its text as written, and JSON
     null, a missing field or text that is not an object give null.
+
+    The object is parsed once, in its own projection, into a struct of every
+    field; the fields are read from that struct in the next one. Reading each
+    field straight off ``from_json`` would let the optimizer narrow the parse
+    to one field per column and parse every object once per field.
     """
-    obj = F.col(obj) if isinstance(obj, str) else obj
+    text = F.col(obj)
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    parsed = F.from_json(obj, schema)
     # One pattern test per object; only objects holding a bare number pay for
     # the per-field extraction.
-    has_number = obj.rlike(r"\"\s*:\s*-?[0-9]")
-    bare = has_number & is_json_object(obj)
-    return [F.when(bare, F.coalesce(_number_text(obj, f), parsed[f]))
-            .otherwise(parsed[f]).alias(f) for f in fields]
+    bare = text.rlike(r"\"\s*:\s*-?[0-9]") & is_json_object(text)
+    staged = df.select(*keep, text, F.from_json(text, schema).alias("_fields"),
+                       bare.alias("_bare"))
+    parsed = F.col("_fields")
+    return staged.select(*keep, *[
+        F.when(F.col("_bare"), F.coalesce(_number_text(text, f), parsed[f]))
+        .otherwise(parsed[f]).alias(f) for f in fields])
 
 
 def is_json_object(obj) -> Column:
@@ -49,9 +57,3 @@ def has_key(obj, key: str) -> Column:
     """True when the JSON object text has ``key`` at its top level, even if null."""
     obj = F.col(obj) if isinstance(obj, str) else obj
     return F.coalesce(F.array_contains(F.json_object_keys(obj), F.lit(key)), F.lit(False))
-
-
-def raw_value_text(obj, key: str) -> Column:
-    """A top-level value as text: strings unquoted, numbers as written, null for
-    JSON null or a missing key."""
-    return object_fields(obj, [key])[0]

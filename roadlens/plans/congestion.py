@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadlens import session
 from roadlens.functions import bands
 from roadlens.functions.casts import lenient_double, lenient_int
-from roadlens.functions.json_fields import object_fields
+from roadlens.functions.json_fields import select_object_fields
 from roadlens.operators import spatial
 from roadlens.operators.prefix import prior_max
 from roadlens.plans.oracle import congestion_level_sql, lenient_int_sql
@@ -34,10 +34,11 @@ def decode_segments(records: DataFrame) -> DataFrame:
 
     A value that is not a JSON object gives null fields (and level NO_VALUE).
     """
-    text = F.col("value").cast("string")
-    parsed = records.select("partition", "offset", "timestamp",
-                            F.col("key").cast("string").alias("key"),
-                            *object_fields(text, SEGMENT_FIELDS))
+    texts = records.select("partition", "offset", "timestamp",
+                           F.col("key").cast("string").alias("key"),
+                           F.col("value").cast("string").alias("_value"))
+    parsed = select_object_fields(texts, "_value", SEGMENT_FIELDS,
+                                  ["partition", "offset", "timestamp", "key"])
     traffic = lenient_int("_traffic")
     return parsed.select(
         "partition", "offset", "timestamp", "key",
