@@ -42,9 +42,11 @@ def select_object_fields(df: DataFrame, obj: str, fields: list[str], keep: list)
     staged = df.select(*keep, text, F.from_json(text, schema).alias("_fields"),
                        bare.alias("_bare"))
     parsed = F.col("_fields")
+    # Each field references the parsed struct once, so a filter pushed below
+    # this projection (which inlines the definition) parses the object once.
     return staged.select(*keep, *[
-        F.when(F.col("_bare"), F.coalesce(_number_text(text, f), parsed[f]))
-        .otherwise(parsed[f]).alias(f) for f in fields])
+        F.coalesce(F.when(F.col("_bare"), _number_text(text, f)), parsed[f]).alias(f)
+        for f in fields])
 
 
 def is_json_object(obj) -> Column:
