@@ -18,6 +18,7 @@ from roadlens.functions import bands
 from roadlens.functions.casts import lenient_double, lenient_int
 from roadlens.functions.json_fields import select_object_fields
 from roadlens.operators import spatial
+from roadlens.operators.spatial import RegionSize
 from roadlens.operators.prefix import prior_max
 from roadlens.plans.oracle import congestion_level_sql, lenient_int_sql
 from roadlens.schemas import SEGMENT_DOUBLE_FIELDS, SEGMENT_FIELDS, SEGMENT_TEXT_FIELDS
@@ -79,23 +80,24 @@ def congested_length(decoded: DataFrame) -> DataFrame:
             .agg(F.sum("_length").alias("total_length")))
 
 
-def _located(decoded: DataFrame, shapes: DataFrame, region_count: int) -> DataFrame:
+def _located(decoded: DataFrame, shapes: DataFrame, region_size: RegionSize) -> DataFrame:
     points = decoded.where(F.col("start_lon").isNotNull() & F.col("_lif_lat").isNotNull())
-    return spatial.locate(points, shapes, "start_lon", "_lif_lat", region_count=region_count)
+    return spatial.locate(points, shapes, "start_lon", "_lif_lat", region_size=region_size)
 
 
-def congestion_by_region(decoded: DataFrame, shapes: DataFrame, region_count: int) -> DataFrame:
+def congestion_by_region(decoded: DataFrame, shapes: DataFrame,
+                         region_size: RegionSize) -> DataFrame:
     """Reading-region pairs per window, congestion level and region."""
-    located = _located(known_levels(decoded), shapes, region_count)
+    located = _located(known_levels(decoded), shapes, region_size)
     return (windowed(located).groupBy("window", "congestion_level", "region_nam")
             .agg(F.count(F.lit(1)).alias("count")))
 
 
 def congested_length_by_region(decoded: DataFrame, shapes: DataFrame,
-                               region_count: int) -> DataFrame:
+                               region_size: RegionSize) -> DataFrame:
     """Length of highly congested road per window and region."""
     high = decoded.where(F.col("congestion_level") == bands.HIGH_CONGESTION)
-    located = _located(high, shapes, region_count)
+    located = _located(high, shapes, region_size)
     return (windowed(located).groupBy("window", "region_nam")
             .agg(F.sum("_length").alias("total_length")))
 
@@ -154,14 +156,15 @@ def latest_state(decoded: DataFrame) -> DataFrame:
                     "_best._last_updt", "_best.start_lon", "_best._lif_lat"))
 
 
-def segment_regions(decoded: DataFrame, shapes: DataFrame, region_count: int) -> DataFrame:
+def segment_regions(decoded: DataFrame, shapes: DataFrame,
+                    region_size: RegionSize) -> DataFrame:
     """Each distinct segment start point with every region holding it (null
     region when none)."""
     points = (decoded.where(F.col("segmentid").isNotNull() & F.col("start_lon").isNotNull()
                             & F.col("_lif_lat").isNotNull())
               .select("segmentid", "start_lon", "_lif_lat").distinct())
     return spatial.locate(points, shapes, "start_lon", "_lif_lat", how="left",
-                          region_count=region_count).select(
+                          region_size=region_size).select(
         "segmentid", "start_lon", "_lif_lat", "region_nam")
 
 
@@ -208,7 +211,8 @@ def decode_segments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_regions_job(spark: SparkSession, folder: str) -> DataFrame:
     shapes = session.materialize(spatial.prepare_regions(tables.landed(spark, folder, "regions")))
-    return segment_regions(decode_segments(_records(spark, folder)), shapes, shapes.count())
+    return segment_regions(decode_segments(_records(spark, folder)), shapes,
+                           spatial.measure_regions(shapes))
 
 
 def dedup_segment_messages_job(spark: SparkSession, folder: str) -> DataFrame:

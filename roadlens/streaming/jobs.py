@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.operators.spatial import RegionSize
 from roadlens.plans import congestion as C
 from roadlens.plans import feed
 from roadlens.streaming.sinks import BatchTables
@@ -58,10 +59,11 @@ def start_congestion_counts(records: DataFrame, spec: StreamSpec) -> StreamingQu
     return _start(agg, spec, "complete", spec.tables.replace(COUNTS_TABLE))
 
 
-def start_congestion_by_region(records: DataFrame, shapes: DataFrame, region_count: int,
+def start_congestion_by_region(records: DataFrame, shapes: DataFrame,
+                               region_size: RegionSize,
                                spec: StreamSpec) -> StreamingQuery:
     agg = C.with_window_json(C.congestion_by_region(C.decode_segments(records), shapes,
-                                                    region_count))
+                                                    region_size))
     return _start(agg, spec, "complete", spec.tables.replace(REGION_TABLE))
 
 
@@ -71,9 +73,9 @@ def start_congested_length(records: DataFrame, spec: StreamSpec) -> StreamingQue
 
 
 def start_congested_length_by_region(records: DataFrame, shapes: DataFrame,
-                                     region_count: int, spec: StreamSpec) -> StreamingQuery:
+                                     region_size: RegionSize, spec: StreamSpec) -> StreamingQuery:
     agg = C.with_window_json(C.congested_length_by_region(C.decode_segments(records), shapes,
-                                                          region_count))
+                                                          region_size))
     return _start(agg, spec, "complete", spec.tables.replace(REGION_LENGTH_TABLE))
 
 
