@@ -45,8 +45,12 @@ def clean_people(people: DataFrame, cleaned_crashes: DataFrame) -> DataFrame:
             .select(*PEOPLE_KEPT))
 
 
+def clean_vehicle_rows(vehicles: DataFrame, cleaned_crashes: DataFrame) -> DataFrame:
+    """Vehicles of surviving crashes that name a make, every column kept."""
+    return (vehicles.where(F.col("make").isNotNull())
+            .join(crash_keys(cleaned_crashes), CRASH_KEY, "left_semi"))
+
+
 def clean_vehicles(vehicles: DataFrame, cleaned_crashes: DataFrame) -> DataFrame:
     """Vehicles of surviving crashes that name a make, with four columns."""
-    return (vehicles.where(F.col("make").isNotNull())
-            .join(crash_keys(cleaned_crashes), CRASH_KEY, "left_semi")
-            .select(*VEHICLES_KEPT))
+    return clean_vehicle_rows(vehicles, cleaned_crashes).select(*VEHICLES_KEPT)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from roadlens import session
 from roadlens.functions import bands
 from roadlens.functions.casts import crash_timestamp, crash_year, lenient_double, lenient_int
-from roadlens.operators import ranking, reshape, spatial
+from roadlens.operators import cleaning, ranking, reshape, spatial
 from roadlens.plans.inputs import CleanZone, Exports
+from roadlens.plans.oracle import CLEANED_CRASHES
 from roadlens.plans.oracle import CLEANED_CTES as _CTES
 from roadlens.plans.oracle import crash_year_sql as _year
 from roadlens.plans.oracle import age_band_sql as _band
@@ -319,6 +320,29 @@ def crashes_by_region_and_year(cleaned_crashes: DataFrame, regions: DataFrame) -
         F.count_if(F.coalesce(F.col("fatal"), F.lit(False))).alias("fatal_crashes"))
 
 
+# Usable model years start here; 1900 stands for an unknown year in the export.
+FIRST_MODEL_YEAR = 1901
+
+
+def vehicle_age_at_crash(vehicles: DataFrame, cleaned_crashes: DataFrame) -> DataFrame:
+    """Vehicles of surviving crashes per make and age at crash, in whole years.
+
+    Age is the crash year minus the model year. A model year is usable from
+    ``FIRST_MODEL_YEAR`` to one year after the crash (next year's models are
+    sold early and count as age 0); placeholders such as 9999 fall outside.
+    Vehicles without a make or a usable model year are left out. The crash
+    year comes from the vehicle row itself, so only crash keys are joined.
+    """
+    kept = cleaning.clean_vehicle_rows(vehicles, cleaned_crashes)
+    aged = kept.select("make", lenient_int("vehicle_year").alias("model_year"),
+                       crash_year("crash_date").alias("crash_year"))
+    usable = aged.where(F.col("model_year").between(F.lit(FIRST_MODEL_YEAR),
+                                                    F.col("crash_year") + 1))
+    return usable.groupBy(
+        "make", F.greatest(F.col("crash_year") - F.col("model_year"), F.lit(0)).alias("age_years")
+    ).agg(F.count(F.lit(1)).alias("vehicles"))
+
+
 def default_as_of(cleaned_crashes: DataFrame) -> dt.date:
     """January 1st after the latest crash year, so the previous calendar year
     is the last year with data."""
@@ -411,6 +435,11 @@ def people_by_age_band_job(spark: SparkSession, folder: str) -> DataFrame:
     return people_by_age_band(Exports(spark, folder).cleaned_people)
 
 
+def vehicle_age_at_crash_job(spark: SparkSession, folder: str) -> DataFrame:
+    ex = Exports(spark, folder)
+    return vehicle_age_at_crash(ex.vehicles, ex.cleaned_crashes)
+
+
 def crashes_by_region_and_year_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
     return crashes_by_region_and_year(ex.cleaned_crashes, ex.regions)
@@ -581,3 +610,14 @@ SELECT crash_record_id, try_strptime(crash_date, '%m/%d/%Y %I:%M:%S %p') AS cras
        TRY_CAST(latitude AS DOUBLE) AS latitude, TRY_CAST(longitude AS DOUBLE) AS longitude
 FROM cc
 """
+
+VEHICLE_AGE_AT_CRASH_SQL = f"""
+WITH cc AS ({CLEANED_CRASHES}),
+v AS (SELECT NULLIF(trim(make), '') AS make,
+             {_int("NULLIF(trim(vehicle_year), '')")} AS model_year,
+             {_year("NULLIF(trim(crash_date), '')")} AS crash_year
+      FROM vehicles WHERE NULLIF(trim(make), '') IS NOT NULL
+        AND NULLIF(trim(crash_record_id), '') IN (SELECT crash_record_id FROM cc))
+SELECT make, greatest(crash_year - model_year, 0) AS age_years, count(*) AS vehicles FROM v
+WHERE model_year BETWEEN {FIRST_MODEL_YEAR} AND crash_year + 1 GROUP BY 1, 2
+"""
