@@ -168,6 +168,28 @@ def segment_regions(decoded: DataFrame, shapes: DataFrame,
         "segmentid", "start_lon", "_lif_lat", "region_nam")
 
 
+def segment_speed_profile(decoded: DataFrame) -> DataFrame:
+    """Per road segment and hour of day of the record time: readings with a
+    speed, and their mean, sample standard deviation, minimum and maximum.
+
+    Copies of one (partition, offset) are one record. They are removed after
+    decoding, on narrow rows, so the shuffle moves a few fields per record
+    rather than its JSON text. A speed of -1 (no estimate) or an unreadable
+    one is not a reading. The aggregates combine partially before their
+    shuffle, so a busy segment never gathers its rows in one task.
+    """
+    readings = (decoded.where(F.col("segmentid").isNotNull() & (F.col("traffic") >= 0))
+                .select("partition", "offset", "segmentid",
+                        F.hour(TIME_COLUMN).alias("hour_of_day"), "traffic")
+                .dropDuplicates(["partition", "offset"]))
+    return readings.groupBy("segmentid", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("traffic").alias("mean_speed"),
+        F.stddev_samp("traffic").alias("speed_stddev"),
+        F.min("traffic").alias("min_speed"),
+        F.max("traffic").alias("max_speed"))
+
+
 def dedup_messages(records: DataFrame) -> DataFrame:
     """One row per distinct (key, value, timestamp), with its first
     (partition, offset) and the number of copies."""
@@ -215,6 +237,10 @@ def segment_regions_job(spark: SparkSession, folder: str) -> DataFrame:
                            spatial.measure_regions(shapes))
 
 
+def segment_speed_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return segment_speed_profile(decode_segments(_records(spark, folder)))
+
+
 def dedup_segment_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_messages(_records(spark, folder))
 
@@ -284,6 +310,16 @@ SELECT segmentid, "timestamp", traffic, congestion_level, _last_updt, start_lon,
 FROM r WHERE rn = 1
 """
 
+# Copies of a (partition, offset) are equal rows, so any one of them stands for the record.
+SEGMENT_SPEED_PROFILE_SQL = f"""
+WITH {_DECODED},
+u AS (SELECT DISTINCT ON ("partition", "offset") * FROM d)
+SELECT segmentid, CAST(hour("timestamp") AS INTEGER) AS hour_of_day, count(*) AS readings,
+       avg(traffic) AS mean_speed, stddev_samp(traffic) AS speed_stddev,
+       min(traffic) AS min_speed, max(traffic) AS max_speed
+FROM u WHERE segmentid IS NOT NULL AND traffic >= 0 GROUP BY 1, 2
+"""
+
 DEDUP_SEGMENT_MESSAGES_SQL = """
 SELECT min(struct_pack(p := "partition", o := "offset")).p AS "partition",
        min(struct_pack(p := "partition", o := "offset")).o AS "offset",
