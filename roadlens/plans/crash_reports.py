@@ -320,6 +320,18 @@ def crashes_by_region_and_year(cleaned_crashes: DataFrame, regions: DataFrame) -
         F.count_if(F.coalesce(F.col("fatal"), F.lit(False))).alias("fatal_crashes"))
 
 
+def injury_severity_by_region(cleaned_crashes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Crashes per planning region and most severe injury class (a missing
+    class is its own group); a crash on a shared border counts in both regions."""
+    points = (cleaned_crashes.select(
+        "most_severe_injury",
+        lenient_double("longitude").alias("lon"), lenient_double("latitude").alias("lat"))
+        .where(_valid_point("lon", "lat")))
+    located = spatial.locate(points, spatial.prepare_regions(regions), "lon", "lat")
+    return located.groupBy("region_nam", "most_severe_injury").agg(
+        F.count(F.lit(1)).alias("crashes"))
+
+
 # Usable model years start here; 1900 stands for an unknown year in the export.
 FIRST_MODEL_YEAR = 1901
 
@@ -440,6 +452,11 @@ def vehicle_age_at_crash_job(spark: SparkSession, folder: str) -> DataFrame:
     return vehicle_age_at_crash(ex.vehicles, ex.cleaned_crashes)
 
 
+def injury_severity_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    ex = Exports(spark, folder)
+    return injury_severity_by_region(ex.cleaned_crashes, ex.regions)
+
+
 def crashes_by_region_and_year_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
     return crashes_by_region_and_year(ex.cleaned_crashes, ex.regions)

@@ -108,6 +108,21 @@ def test_crashes_by_region_and_year(spark, data_root, folder_name):
     assert got == want
 
 
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_injury_severity_by_region(spark, data_root, folder_name):
+    folder = _folder(data_root, folder_name)
+    con = duck(folder)
+    regions = regions_of(con)
+    want = Counter()
+    for severity, x, y in con.sql(
+            f"SELECT most_severe_injury, TRY_CAST(longitude AS DOUBLE), TRY_CAST(latitude AS DOUBLE) "
+            f"FROM ({CLEANED_CRASHES}) c").fetchall():
+        for name in regions.holding(x, y):
+            want[(name, severity)] += 1
+    got = rows_of_spark(crash_reports.injury_severity_by_region_job(spark, folder))
+    assert got == Counter({(*k, n): 1 for k, n in want.items()})
+
+
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_crash_location_audit(spark, data_root, folder_name):
     folder = _folder(data_root, folder_name)
