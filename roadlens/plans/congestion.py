@@ -86,9 +86,16 @@ def _located(decoded: DataFrame, shapes: DataFrame, region_size: RegionSize) ->
 
 
 def congestion_by_region(decoded: DataFrame, shapes: DataFrame,
-                         region_size: RegionSize) -> DataFrame:
-    """Reading-region pairs per window, congestion level and region."""
-    located = _located(known_levels(decoded), shapes, region_size)
+                         region_size: RegionSize, watermark: str | None = None) -> DataFrame:
+    """Reading-region pairs per window, congestion level and region.
+
+    With ``watermark`` the record time carries that delay, so an append-mode
+    stream writes each window once the watermark passes its end.
+    """
+    df = known_levels(decoded)
+    if watermark:
+        df = df.withWatermark(TIME_COLUMN, watermark)
+    located = _located(df, shapes, region_size)
     return (windowed(located).groupBy("window", "congestion_level", "region_nam")
             .agg(F.count(F.lit(1)).alias("count")))
 

@@ -28,6 +28,7 @@ REGION_TABLE = "Congestion_level_number_per_region"
 LENGTH_TABLE = "Length_of_congestion_level"
 REGION_LENGTH_TABLE = "Length_of_congestion_by_region"
 WATERMARKED_TABLE = "Number_segments_of_congestion_level_closed"
+REGION_WATERMARKED_TABLE = "Congestion_level_number_per_region_closed"
 DISTINCT_TABLE = "Distinct_segments_of_congestion_level"
 APPROX_TABLE = "Approx_segments_of_congestion_level"
 STATE_TABLE = "Latest_segment_state"
@@ -87,6 +88,17 @@ def start_watermarked_counts(records: DataFrame, spec: StreamSpec,
     return _start(agg, spec, "append", spec.tables.append(WATERMARKED_TABLE))
 
 
+def start_watermarked_counts_by_region(records: DataFrame, shapes: DataFrame,
+                                       region_size: RegionSize, spec: StreamSpec,
+                                       watermark: str = C.WATERMARK) -> StreamingQuery:
+    """Append-mode counts per window, level and region, written once per
+    closed window; regions are joined without state, so only the window
+    counts are kept until the watermark passes."""
+    agg = C.with_window_json(C.congestion_by_region(C.decode_segments(records), shapes,
+                                                    region_size, watermark))
+    return _start(agg, spec, "append", spec.tables.append(REGION_WATERMARKED_TABLE))
+
+
 def start_distinct_segments(records: DataFrame, spec: StreamSpec) -> StreamingQuery:
     agg = C.with_window_json(C.distinct_segments_by_level(C.decode_segments(records)))
     return _start(agg, spec, "complete", spec.tables.replace(DISTINCT_TABLE))

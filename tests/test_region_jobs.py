@@ -5,6 +5,7 @@ readings) with the stored SQL fragments; plain Python then tests every point
 against every region and forms the sliding windows.
 """
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -67,6 +68,26 @@ def test_congestion_by_region(spark, data_root, folder_name):
     assert got == Counter({(*k, n): 1 for k, n in want.items()})
 
 
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_congestion_by_region_watermarked(spark, data_root, folder_name):
+    # The folder's topic is one file, so one micro-batch: nothing is late, and
+    # the windows written are those ending by the final watermark, 15 seconds
+    # behind the latest record time of a known level.
+    folder = _folder(data_root, folder_name)
+    con = duck(folder)
+    regions = regions_of(con)
+    decoded = [r for r in _decoded(con) if r[2] != "UNKNOWN"]
+    watermark = max(_norm(r[0]) for r in decoded) - dt.timedelta(seconds=15)
+    want = Counter()
+    for t, _, level, _, x, y in decoded:
+        for name in regions.holding(x, y):
+            for start, end in windows(t):
+                if end <= watermark:
+                    want[(start, end, level, name)] += 1
+    got = rows_of_spark(replay.congestion_by_region_watermarked_stream(spark, folder))
+    assert got == Counter({(*k, n): 1 for k, n in want.items()})
+
+
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_congested_length_by_region(spark, data_root, folder_name):
     folder = _folder(data_root, folder_name)
