@@ -10,7 +10,7 @@ test each reading's start point against broadcast region shapes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens import session
@@ -197,6 +197,41 @@ def segment_speed_profile(decoded: DataFrame) -> DataFrame:
         F.max("traffic").alias("max_speed"))
 
 
+def congestion_episodes(decoded: DataFrame, gap_seconds: int = 300,
+                        bucket_seconds: int = 60) -> DataFrame:
+    """Per segment, maximal runs of highly congested readings in which each
+    reading follows the previous one (by record time) within ``gap_seconds``:
+    first and last reading time and the number of readings.
+
+    Copies of one (partition, offset) are one reading. Readings are first
+    combined per segment and ``bucket_seconds`` bucket (first time, last time,
+    count). A bucket no longer than the gap never holds a gap, so runs can be
+    cut between buckets alone, exactly. The ordered window over a segment then
+    holds at most one row per bucket, however many readings a busy segment has.
+    """
+    if bucket_seconds > gap_seconds:
+        raise ValueError("bucket_seconds must not exceed gap_seconds")
+    micros = F.unix_micros(TIME_COLUMN)
+    high = (decoded.where(F.col("segmentid").isNotNull()
+                          & (F.col("congestion_level") == bands.HIGH_CONGESTION))
+            .select("partition", "offset", "segmentid", micros.alias("_t"))
+            .dropDuplicates(["partition", "offset"]))
+    buckets = high.groupBy("segmentid", F.floor(F.col("_t") / (bucket_seconds * 1_000_000))
+                           .alias("_bucket")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        F.count(F.lit(1)).alias("readings"))
+    ordered = Window.partitionBy("segmentid").orderBy("_bucket")
+    gap = F.col("_first") - F.lag("_last").over(ordered)
+    starts = buckets.withColumn(
+        "_starts", F.coalesce(gap > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("_episode", F.sum("_starts").over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("segmentid", "_episode").agg(
+        F.timestamp_micros(F.min("_first")).alias("episode_start"),
+        F.timestamp_micros(F.max("_last")).alias("episode_end"),
+        F.sum("readings").alias("readings")).drop("_episode")
+
+
 def dedup_messages(records: DataFrame) -> DataFrame:
     """One row per distinct (key, value, timestamp), with its first
     (partition, offset) and the number of copies."""
@@ -248,6 +283,10 @@ def segment_speed_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return segment_speed_profile(decode_segments(_records(spark, folder)))
 
 
+def congestion_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return congestion_episodes(decode_segments(_records(spark, folder)))
+
+
 def dedup_segment_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_messages(_records(spark, folder))
 
@@ -327,6 +366,21 @@ SELECT segmentid, CAST(hour("timestamp") AS INTEGER) AS hour_of_day, count(*) AS
 FROM u WHERE segmentid IS NOT NULL AND traffic >= 0 GROUP BY 1, 2
 """
 
+# Reading by reading: a run starts at a segment's first high reading and at
+# each one more than 300 seconds after the previous.
+CONGESTION_EPISODES_SQL = f"""
+WITH {_DECODED},
+u AS (SELECT DISTINCT ON ("partition", "offset") segmentid, epoch_us("timestamp") AS t FROM d
+      WHERE segmentid IS NOT NULL AND congestion_level = 'HIGH_CONGESTION'),
+g AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY segmentid ORDER BY t) IS NULL
+                       OR t - lag(t) OVER (PARTITION BY segmentid ORDER BY t) > 300000000
+                     THEN 1 ELSE 0 END AS starts FROM u),
+e AS (SELECT *, sum(starts) OVER (PARTITION BY segmentid ORDER BY t
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM g)
+SELECT segmentid, make_timestamp(min(t)) AS episode_start, make_timestamp(max(t)) AS episode_end,
+       count(*) AS readings FROM e GROUP BY segmentid, episode
+"""
+
 DEDUP_SEGMENT_MESSAGES_SQL = """
 SELECT min(struct_pack(p := "partition", o := "offset")).p AS "partition",
        min(struct_pack(p := "partition", o := "offset")).o AS "offset",

@@ -120,3 +120,24 @@ def test_latest_state_upserts_across_batches(spark, tmp_path):
            for r in tables.read_latest(spark, J.STATE_TABLE).collect()}
     assert got == {"0": (5, "HIGH_CONGESTION"), "1": (20, "MILD_CONGESTION"),
                    "2": (40, "UNBLOCKED")}
+
+
+def test_congestion_episodes_cut_at_gaps(spark):
+    high, mild = "HIGH_CONGESTION", "MILD_CONGESTION"
+    # Made-up decoded readings: (segment, level, offset, seconds after BASE).
+    rows = [("s", high, 0, 0.0), ("s", high, 1, 299.0), ("s", high, 2, 599.0),
+            ("s", high, 3, 900.0), ("s", high, 3, 900.0),  # a copy of offset 3
+            ("s", mild, 4, 1000.0), ("s", high, 5, 1001.0),
+            ("t", high, 6, 59.9), ("t", high, 7, 60.1)]
+    df = spark.createDataFrame(
+        [(seg, lvl, 0, off, BASE + dt.timedelta(seconds=sec)) for seg, lvl, off, sec in rows],
+        "segmentid string, congestion_level string, partition int, offset long, timestamp timestamp")
+    got = sorted((r.segmentid, r.episode_start, r.episode_end, r.readings)
+                 for r in congestion.congestion_episodes(df).collect())
+
+    def at(sec):
+        return (BASE + dt.timedelta(seconds=sec)).replace(tzinfo=None)
+
+    # 300 s apart is still one episode; 301 s starts a new one.
+    assert got == [("s", at(0), at(599), 3), ("s", at(900), at(1001), 2),
+                   ("t", at(59.9), at(60.1), 2)]
