@@ -34,14 +34,14 @@ def find_candidates(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     Null and empty texts have none. A value that a text repeats is found each time.
     """
-    words = df.select(F.col(key).alias("key"), F.col(path).cast("string").alias("path"),
-                      F.split(F.col(text), " ").alias("words"))
-    found = words.select("key", "path", F.expr(f"""
-        transform(filter(sequence(0, size(words) - 1),
-                         i -> length(words[i]) >= {SHORTEST} and words[i] rlike '[0-9]'),
-                  i -> struct(i AS place, concat_ws(' ', get(words, i - 2), get(words, i - 1)) AS before,
-                              words[i] AS word, get(words, i + 1) AS after))""").alias("found"))
-    one = found.select("key", "path", F.inline("found")).select(
+    texts = df.select(F.col(key).alias("key"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
+    # The outer transform names the words, so that a text is split only once.
+    found = texts.select("key", "path", F.expr(f"""
+        transform(array(split(text, ' ')), w ->
+            transform(filter(sequence(0, size(w) - 1), i -> length(w[i]) >= {SHORTEST} and w[i] rlike '[0-9]'),
+                      i -> struct(i AS place, concat_ws(' ', get(w, i - 2), get(w, i - 1)) AS before,
+                                  w[i] AS word, get(w, i + 1) AS after)))[0]""").alias("found"))
+    one = found.select("key", "path", F.inline_outer("found")).where("word is not null").select(
         "*", F.explode(F.regexp_extract_all("word", F.lit(VALUE), F.lit(0))).alias("value"))
     return one.select("key", "path", "place", F.concat_ws(
         " ", "before", F.expr("substring_index(word, value, 1)")).alias("before"), "value", "after")
