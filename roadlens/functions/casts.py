@@ -40,8 +40,9 @@ def lenient_int(c) -> Column:
 
 
 def lenient_double(c) -> Column:
-    """Text to double; invalid text gives null."""
-    return _col(c).try_cast("double")
+    """Text to double; text that is not a plain or exponential number gives null."""
+    number = F.regexp_extract(_col(c), r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$", 0)
+    return F.nullif(number, F.lit("")).try_cast("double")
 
 
 def crash_timestamp(c) -> Column:

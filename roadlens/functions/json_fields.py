@@ -34,25 +34,46 @@ def select_object_fields(df: DataFrame, obj: str, fields: list[str], keep: list)
     field straight off ``from_json`` would let the optimizer narrow the parse
     to one field per column and parse every object once per field.
     """
+    # Text that is not one whole object becomes null before it is parsed for fields.
+    df = df.withColumn(obj, F.when(is_json_object(obj), F.col(obj)))
     text = F.col(obj)
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     # One pattern test per object; only objects holding a bare number pay for
     # the per-field extraction.
-    bare = text.rlike(r"\"\s*:\s*-?[0-9]") & is_json_object(text)
+    bare = text.rlike(r"\"\s*:\s*-?[0-9]")
     staged = df.select(*keep, text, F.from_json(text, schema).alias("_fields"),
                        bare.alias("_bare"))
     parsed = F.col("_fields")
     # Each field references the parsed struct once, so a filter pushed below
     # this projection (which inlines the definition) parses the object once.
     return staged.select(*keep, *[
-        F.coalesce(F.when(F.col("_bare"), _number_text(text, f)), parsed[f]).alias(f)
+        _as_written(parsed[f], F.when(F.col("_bare"), _number_text(text, f))).alias(f)
         for f in fields])
 
 
+def _as_written(parsed: Column, number: Column) -> Column:
+    """``number`` where it is the same number as the parsed value; a nested field of the
+    same name may have matched instead. ``transform`` names the value, so that it is
+    parsed once."""
+    def chosen(value: Column) -> Column:
+        same = value.try_cast("double") == number.try_cast("double")
+        return F.when(same, number).otherwise(value)
+
+    return F.transform(F.array(parsed), chosen)[0]
+
+
 def is_json_object(obj) -> Column:
-    """True when the text is one JSON object (``json_object_keys`` parses it)."""
+    """True when the text is one JSON object and nothing else."""
     obj = F.col(obj) if isinstance(obj, str) else obj
-    return F.json_object_keys(obj).isNotNull()
+    return is_one_json_value(obj) & F.ltrim(obj).startswith("{")
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is a single JSON value: as a field of an object, it leaves the
+    field behind it readable. Spark's own parser ignores what follows a value."""
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"~end":1}'))
+    end = F.from_json(framed, "`~end` int", {"allowSingleQuotes": "false"})["~end"]
+    return F.coalesce(end == 1, F.lit(False))
 
 
 def has_key(obj, key: str) -> Column:

@@ -161,13 +161,18 @@ def fatal_cause_counts(cleaned_crashes: DataFrame, cleaned_people: DataFrame,
             .agg(F.sum(F.col("crash_rows") * F.col("people")).alias("n")))
 
 
-def _check_cause_names(causes: list[str]) -> None:
-    seen = {}
-    for c in causes + [OTHERS]:
-        low = c.lower()
-        if low in seen:
-            raise ValueError(f"cause columns collide: {seen[low]!r} and {c!r}")
-        seen[low] = c
+def _column_names(causes: list[str]) -> list[str]:
+    """A column name for each cause. Spark ignores case in names, so a cause that differs
+    from an earlier one only in case gets a number."""
+    names: list[str] = []
+    for cause in causes:
+        taken = {n.lower() for n in names}
+        name, number = cause, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{cause} ({number})"
+        names.append(name)
+    return names
 
 
 def fatal_causes_by_age(cleaned_crashes: DataFrame, cleaned_people: DataFrame,
@@ -189,7 +194,6 @@ def fatal_causes_by_age(cleaned_crashes: DataFrame, cleaned_people: DataFrame,
     # causes tied at it: a small list, bounded by the distinct causes.
     kept = sorted(r["cause"] for r in top.where(F.col("cause") != UNDETERMINED_CAUSE)
                   .select("cause").distinct().collect())
-    _check_cause_names(kept)
     known = F.when(F.col("cause").isNotNull() & (F.col("cause") != UNDETERMINED_CAUSE),
                    F.col("n"))
     per_band = counts.groupBy("age_range").agg(
@@ -203,14 +207,12 @@ def fatal_causes_by_age(cleaned_crashes: DataFrame, cleaned_people: DataFrame,
     def percent(count):
         return F.try_divide((F.lit(100) * count).cast("double"), F.col("_t").cast("double"))
 
-    wide = per_band.select(
-        "age_range",
-        *[percent(F.col(f"_k{i}")).alias(c) for i, c in enumerate(kept)],
-        percent(F.col("_t") - kept_sum).alias(OTHERS))
-    names = kept + [OTHERS]
-    long = wide.unpivot("age_range", [F.col(f"`{c}`") for c in names], "cause", "percent") \
-        if names else wide.select("age_range")
-    return long.select("age_range", "cause", F.col("percent").cast("double")), wide
+    shares = [*[percent(F.col(f"_k{i}")) for i in range(len(kept))], percent(F.col("_t") - kept_sum)]
+    causes = kept + [OTHERS]
+    wide = per_band.select("age_range", *[p.alias(c) for p, c in zip(shares, _column_names(causes))])
+    long = per_band.select("age_range", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("cause"), p.alias("percent")) for p, c in zip(shares, causes)])))
+    return long, wide
 
 
 def crashes_by_type(cleaned_crashes: DataFrame) -> DataFrame:
@@ -400,12 +402,14 @@ def drivers_by_period_and_age_job(spark: SparkSession, folder: str) -> DataFrame
 
 def crashes_by_month_and_period_job(spark: SparkSession, folder: str) -> DataFrame:
     return _served(spark, "crashes_by_month_and_period",
-                   crashes_by_month_and_period(Exports(spark, folder).cleaned_crashes))
+                   crashes_by_month_and_period(Exports(spark, folder).cleaned_crashes)
+                   ).orderBy(F.asc_nulls_first("crash_month"))
 
 
 def crashes_by_weekday_and_period_job(spark: SparkSession, folder: str) -> DataFrame:
     return _served(spark, "crashes_by_weekday_and_period",
-                   crashes_by_weekday_and_period(Exports(spark, folder).cleaned_crashes))
+                   crashes_by_weekday_and_period(Exports(spark, folder).cleaned_crashes)
+                   ).orderBy(F.asc_nulls_first("crash_day_of_week"))
 
 
 def fatal_causes_by_age_job(spark: SparkSession, folder: str,

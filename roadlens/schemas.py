@@ -35,7 +35,7 @@ REGION_COLUMNS = ["the_geom", "objectid", "region_nam"]
 REQUIRED_COLUMNS = {
     "crashes": CRASH_COLUMNS,
     "people": PEOPLE_KEPT,
-    "vehicles": VEHICLES_KEPT,
+    "vehicles": [*VEHICLES_KEPT, "crash_unit_id", "vehicle_year", "crash_date"],
     "regions": REGION_COLUMNS,
 }
 

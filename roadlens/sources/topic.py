@@ -43,11 +43,10 @@ def recorded_topic(spark: SparkSession, folder: str, name: str | None = None,
         path = f"{folder}/{name}.parquet" if name else folder
         return spark.read.schema(TOPIC_SCHEMA).parquet(path).select(*TOPIC_COLUMNS)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(*TOPIC_COLUMNS)
+    # A pattern, as a file stream takes the path of a single file only as one.
+    return reader.parquet(f"{folder}/{name}.parque[t]" if name else folder).select(*TOPIC_COLUMNS)
 
 
 def to_kafka_records(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
