@@ -23,6 +23,7 @@ from roadlens.llm.common import read_table, python_ready
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _BUCKETS, _SIZE = 1 << 16, 16
+MAX_LANGUAGES = 1000  # that a model learns, the most frequent ones
 _SPACE = 32
 
 
@@ -114,9 +115,9 @@ def fit(labelled: DataFrame, key: str, text: str = "text", lang: str = "lang",
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
                              F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = usable.groupBy("lang").count()
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
     part = F.pmod(F.xxhash64(F.col("key").cast("string")), F.lit(1 << 20)) / float(1 << 20)
-    sample = (usable.where(F.length("text") <= max_chars).join(counts, "lang")
+    sample = (usable.where(F.length("text") <= max_chars).join(F.broadcast(counts), "lang")
               .where(part * F.col("count") < per_language)
               .select("key", "text", "lang").collect())
     sample.sort(key=lambda r: (str(r.key), r.text))
