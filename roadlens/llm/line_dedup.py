@@ -3,8 +3,8 @@
 A text is cut into lines, long ones at their stops and commas. A rolling hash over the hashes
 of neighbouring lines chooses where a chunk of lines ends. So the same passage falls into
 the same chunks wherever it stands, and text put in before it moves no later boundary.
-Chunks whose hash repeats are compared byte by byte with the first of their kind, and
-all but that first one are removed. Everything here is DataFrame functions.
+Chunks whose hash repeats are compared byte by byte. If all of one hash are equal, all but
+the first one are removed; otherwise they stay. Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -62,30 +62,30 @@ def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text
     """
     spark = df.sparkSession
     folder = run_dir(spark, "line-chunks")
-    rest = [c for c in df.columns if c not in (text, "removed_chunks")]
-    whole = df.select(F.col(key).alias("k"), F.struct(*rest).alias("rest"), F.col(text).alias("t"))
-    chunk_lines(whole, "t", min_chars).select("k", "rest", "chunks", "marks").write.parquet(folder)
-    chunked = spark.read.parquet(folder)
+    rest = [c for c in df.columns if c not in (key, text, "removed_chunks")]
+    chunked = chunk_lines(df.select(F.col(key).alias("k"), F.col(text).alias("t"),
+                                    *(F.col(f"`{c}`").alias(f"rest{i}") for i, c in enumerate(rest))), "t", min_chars)
+    chunked.select("k", "marks").where("k is not null").write.parquet(folder)
 
-    places = chunked.where("k is not null").select("k", F.posexplode("marks").alias("no", "hash")).where(
+    places = spark.read.parquet(folder).select("k", F.posexplode("marks").alias("no", "hash")).where(
         "hash is not null")
     repeated = places.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("k", "no")).alias("first"))
-    found = places.join(repeated.where("times > 1"), "hash").groupBy("k").agg(
-        F.collect_set(F.struct("no", "hash", "first")).alias("found"))
-    found = materialize(found)
-    # Only chunks whose hash repeats are compared.
-    texts = chunked.select("k", "chunks").join(found, "k").select("k", F.explode("found").alias("x"), "chunks").select(
-        "k", "x.*", F.btrim(F.get("chunks", F.col("x.no")), F.lit(" \n\t\r")).alias("chunk"))
-    first = F.struct("k", "no") == F.col("first")
-    kept = texts.where(first).groupBy("hash").agg(F.min("chunk").alias("kept"))
-    same = texts.where(~first).join(kept, "hash").where(F.col("chunk") == F.col("kept"))
-    removed = same.groupBy("k").agg(F.collect_set("no").alias("gone"))
+    found = materialize(places.join(repeated.where("times > 1"), "hash").groupBy("k").agg(
+        F.collect_set(F.struct("no", "hash", (F.struct("k", "no") != F.col("first")).alias("later"))).alias("found")))
+    # Without further columns, both joins below read the same shuffled chunks.
+    keyed = chunked.where("k is not null").drop("t", "marks")
+    texts = keyed.join(found, "k").select(F.explode(F.transform("found", lambda x: F.struct(
+        x["hash"].alias("hash"), F.btrim(F.get("chunks", x["no"]), F.lit(" \n\t\r")).alias("chunk")))).alias("x"))
+    same = texts.groupBy("x.hash").agg(F.collect_set("x.chunk").alias("kinds")).where("size(kinds) = 1").select("hash")
+    removed = found.select("k", F.inline("found")).where("later").join(same, "hash").groupBy("k").agg(
+        F.collect_set("no").alias("gone"))
 
     left = F.filter("chunks", lambda x, i: F.col("gone").isNull() | ~F.array_contains("gone", i))
-    names = [F.array_join(left, "").alias(c) if c == text else F.col(f"rest.`{c}`").alias(c)
-             for c in df.columns if c != "removed_chunks"]
-    return chunked.join(removed, "k", "left").select(
-        *names, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"))
+    names = {key: F.col("k"), text: F.array_join(left, "")} | {c: F.col(f"rest{i}") for i, c in enumerate(rest)}
+    whole = keyed.join(removed, "k", "left").unionByName(
+        chunked.where("k is null").drop("t", "marks").withColumn("gone", F.lit(None).cast("array<int>")))
+    return whole.select(*(names[c].alias(c) for c in df.columns if c != "removed_chunks"),
+                        F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
