@@ -8,7 +8,9 @@ proportion, as if all drawn blocks had been shuffled together. Each source then
 its blocks out in a random order, and every shard is shuffled by itself.
 
 Only totals by source and by block pass through the driver. A source has at most
-``MAX_BLOCKS`` blocks, however many documents it has.
+``MAX_BLOCKS`` blocks, however many documents it has. The block that reaches the target is
+hashed once more into as many pieces, which are taken as long as they fit. Shards of more
+than ``SHARD_WORDS`` words are dealt out at random into smaller ones.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.common import read_table
 from roadlens.session import materialize
 
-MAX_BLOCKS, BLOCK_WORDS, SHARD_BLOCKS = 4096, 2048, 256
+MAX_BLOCKS, BLOCK_WORDS, SHARD_BLOCKS, SHARD_WORDS = 4096, 2048, 256, 20_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -107,31 +109,38 @@ def plan_mix(df: DataFrame, weights: list[float], key: str = "doc_id", text: str
         sources[r["no"]].words[int(r["block"])] = int(r["size"])
 
     drawn = [s.draws(rng) for s in sources]
+    cut = spark.createDataFrame([(no, part) for no, (_, part, _) in enumerate(drawn) if part >= 0],
+                                "no int, block long")
+    placed = placed.withColumn("piece", F.pmod(F.xxhash64("order"), F.lit(MAX_BLOCKS)).cast("int"))
+    pieces = placed.join(cut, ["no", "block"]).groupBy("no", "piece").agg(F.sum("size").alias("size")).collect()
+    free = [rest for _, _, rest in drawn]
+    fitting: list[list[int]] = [[] for _ in drawn]
+    for r in sorted(pieces, key=lambda r: (-r["size"], r["piece"])):
+        if r["size"] <= free[r["no"]]:
+            free[r["no"]] -= r["size"]
+            fitting[r["no"]].append(r["piece"])
+
     quotas = np.array([len(d) for d, _, _ in drawn], np.int64)
     shards = max(1, -(-int(quotas.sum()) // SHARD_BLOCKS))
+    parts = int(sum(targets) / shards // SHARD_WORDS) + 1
     dealt = split_quotas(quotas, shards, rng) if len(quotas) else quotas
     rows = []
-    for no, (pairs, part, rest) in enumerate(drawn):
+    for no, (pairs, part, _) in enumerate(drawn):
         taken: dict[int, list[tuple[int, int]]] = {}
         homes = np.repeat(np.arange(shards), dealt[:, no]).tolist()
         for (turn, block), home in zip((pairs[i] for i in rng.permutation(len(pairs))), homes):
             taken.setdefault(block, []).append((turn, home))
-        rows += [(no, b, [h for _, h in sorted(t)], rest if b == part else None) for b, t in taken.items()]
-    blocks = spark.createDataFrame(rows, "no int, block long, homes array<int>, rest double")
-    # Of a block taken in part, the last pass has the documents that fit, largest first.
-    part = placed.join(blocks.where("rest is not null"), ["no", "block"]).groupBy("no", "block").agg(
-        F.first("rest").alias("rest"),
-        F.sort_array(F.collect_list(F.struct("size", "order", "_key")), asc=False).alias("docs"))
-    fitting = part.select("no", "block", F.expr("""
-        aggregate(docs, struct(rest AS free, slice(docs, 1, 0) AS kept), (a, d) ->
-            if(d.size <= a.free, struct(a.free - d.size AS free, a.kept || array(d) AS kept), a)
-        ).kept.order""").alias("fitting"))
-    whole = blocks.join(fitting, ["no", "block"], "left")
-    beyond = F.col("rest").isNotNull() & ~F.array_contains("fitting", F.col("order"))
-    return placed.join(whole, ["no", "block"], "left").select(
+        rows += [(no, b, [h for _, h in sorted(t)], fitting[no] if b == part else None)
+                 for b, t in taken.items()]
+    blocks = spark.createDataFrame(rows, "no int, block long, homes array<int>, fitting array<int>")
+    # The last pass over a block taken in part has only the pieces that fit.
+    beyond = F.col("fitting").isNotNull() & ~F.array_contains("fitting", F.col("piece"))
+    homes = F.when(F.col("homes").isNull(), F.array().cast("array<int>")).when(
+        beyond, F.slice("homes", F.lit(1), F.size("homes") - 1)).otherwise(F.col("homes"))
+    return placed.join(blocks, ["no", "block"], "left").select(
         "_key", "_source", "size", "source_size", "target",
-        F.when(F.col("homes").isNull(), F.array().cast("array<int>"))
-        .when(beyond, F.slice("homes", F.lit(1), F.size("homes") - 1)).otherwise(F.col("homes")).alias("shards"))
+        F.transform(homes, lambda h, turn: h * parts + F.pmod(F.xxhash64("order", turn), F.lit(parts)).cast("int"))
+        .alias("shards"))
 
 
 def mix(df: DataFrame, weights: list[float], key: str = "doc_id", text: str = "text",
