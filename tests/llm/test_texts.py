@@ -138,6 +138,18 @@ def test_mix_comes_near_its_targets(spark):
     assert source_mix.mix(df, [5.0, 2.0, 1.0]).count() == sum(len(r.shards) for r in plan)
 
 
+def test_large_shards_are_split_without_changing_the_mix(spark, monkeypatch):
+    df = spark.createDataFrame([(i, "w " * (i % 50), "ab"[i % 2]) for i in range(400)],
+                               "doc_id long, text string, source string")
+    taken = []
+    for limit in (source_mix.SHARD_WORDS, 1000):
+        monkeypatch.setattr(source_mix, "SHARD_WORDS", limit)
+        taken.append({r["_key"]: r.shards for r in source_mix.plan_mix(df, [5.0, 2.0]).collect()})
+    whole, split = taken
+    assert {k: len(v) for k, v in whole.items()} == {k: len(v) for k, v in split.items()}
+    assert len({h for v in split.values() for h in v}) > len({h for v in whole.values() for h in v})
+
+
 def test_odd_rows_have_defined_results(odd_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     model = language_id.fit(odd_documents, "doc_id")
