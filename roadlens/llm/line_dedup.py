@@ -1,10 +1,10 @@
 """Remove passages of several lines that repeat anywhere in a corpus.
 
-A text is cut into lines, long ones at their stops and commas. A rolling hash over the hashes
-of neighbouring lines chooses where a chunk of lines ends. So the same passage falls into
-the same chunks wherever it stands, and text put in before it moves no later boundary.
-Chunks whose hash repeats are compared byte by byte. If all of one hash are equal, all but
-the first one are removed; otherwise they stay. Everything here is DataFrame functions.
+A text is cut into lines, long ones at their stops and commas. A rolling hash covers each
+two neighbouring lines. Where it repeats, both lines belong to a repeated passage, whatever
+stands before and after them. So a passage is found to the line in any surroundings.
+Lines whose hash repeats are compared byte by byte. If all of one hash are equal, all but
+the first ones are removed; otherwise they stay. Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -19,73 +19,80 @@ from roadlens.session import materialize, run_dir
 LINE_ENDS = ("\n", ". ", ", ", "! ", "? ")
 _MARK = "\x01"
 
-_CHUNKS = """
-    transform(ends, (e, i) -> array_join(slice(lines, if(i = 0, 1, ends[i - 1] + 1),
-                                               e - if(i = 0, 0, ends[i - 1])), ''))"""
-_HASHES = r"""
-    transform(chunks, (x, i) -> if(length(x) >= {min_chars} and (i + 1 < size(ends) or i = 0
-              or ends[i] - ends[i - 1] > 1), xxhash64(btrim(x, ' \n\t\r')), null))"""
-_ROLLING = "transform(hashes, (h, i) -> xxhash64(h, if(i > 0, hashes[i - 1], 0L)))"
-#: A chunk ends where the rolling hash is less than before and after, so after two lines
-#: at least and three on average.
-_ENDS = """
-    filter(sequence(1, size(lines)), i -> i = size(lines) or i > 1
-           and rolling[i - 1] < rolling[i - 2] and rolling[i - 1] < rolling[i])"""
+_HASHES = r"transform(lines, x -> xxhash64(btrim(x, ' \n\t\r')))"
+#: One for each line but the last; a single line has one too.
+_ROLLING = """
+    transform(slice(hashes, 1, greatest(size(hashes) - 1, 1)), (h, i) -> xxhash64(h, get(hashes, i + 1)))"""
+_PAIR = r"""
+    transform(found, x -> struct(x.hash AS hash, x.no AS no, transform(
+        slice(lines, x.no + 1, 2), y -> btrim(y, ' \n\t\r')) AS pair))"""
+#: Runs of neighbouring lines in ``gone``: the number of the first, and of the one after the last.
+_RUNS = r"""
+    filter(zip_with(filter(gone, (x, i) -> i = 0 or gone[i - 1] < x - 1),
+                    filter(gone, (x, i) -> i + 1 = size(gone) or gone[i + 1] > x + 1),
+                    (a, b) -> struct(a AS first, b + 1 AS next)),
+           r -> length(btrim(array_join(slice(lines, r.first + 1, r.next - r.first), ''), ' \n\t\r')) >= {min_chars})"""
+#: The lines before, between and after the runs.
+_LEFT = """
+    array_join(transform(
+        zip_with(concat(array(0), runs.next), concat(runs.first, array(size(lines))), (a, b) -> struct(a, b)),
+        x -> array_join(slice(lines, x.a + 1, greatest(x.b - x.a, 0)), '')), '')"""
 
 
-def chunk_lines(df: DataFrame, text: str, min_chars: int) -> DataFrame:
-    """Put the text as an array of chunks into column ``chunks``. Joined, they give the
-    text again. Column ``marks`` has the hash of each chunk, or null for a last chunk of
-    one line and for chunks of less than ``min_chars`` characters. A null text has none; one
-    with the control character U+0001, which marks line ends here, is a single chunk."""
+def with_lines(df: DataFrame, text: str) -> DataFrame:
+    """Put the lines of the text into column ``lines``. Joined, they give the text again.
+    A null text has none; one with the control character U+0001, which marks line ends
+    here, is a single line."""
     marked = F.col(text)
     for end in LINE_ENDS:
         marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
-    lines = F.when(F.contains(text, F.lit(_MARK)), F.array(text)).otherwise(F.split(marked, _MARK))
-    return (df.withColumn("lines", lines)
-            .withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-            .withColumn("rolling", F.expr(_ROLLING)).withColumn("ends", F.expr(_ENDS))
-            .withColumn("chunks", F.expr(_CHUNKS))
-            .withColumn("marks", F.expr(_HASHES.format(min_chars=min_chars)))
-            .drop("lines", "hashes", "rolling", "ends"))
+    return df.withColumn("lines", F.when(F.contains(text, F.lit(_MARK)), F.array(text)).otherwise(
+        F.split(marked, _MARK)))
 
 
 def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text",
                            min_chars: int = 80) -> DataFrame:
     """The rows of ``df`` with repeated chunks taken out of column ``text``.
 
-    Adds ``removed_chunks``, their number, in place of a column of that name. Only chunks
-    of at least two lines and ``min_chars`` characters are removed; the one with the
-    smallest key, and there the first, stays. White space around a chunk doesn't matter.
+    A chunk is a run of neighbouring lines, each of which stands beside the same line
+    earlier in the corpus: at a smaller key, or before it in the text. Only chunks of at
+    least two lines and ``min_chars`` characters are removed, and texts of a single line.
+    Any such passage goes whole, except where it stands first. White space around a line
+    doesn't matter. Adds ``removed_chunks``, their number, in place of a column of that name.
     All rows stay, even if nothing is left of their text; null and empty texts stay as
-    they are, and so do rows without a key. Rows that share a key lose the same chunks.
+    they are, and so do rows without a key. Rows that share a key lose the same lines.
     """
     spark = df.sparkSession
-    folder = run_dir(spark, "line-chunks")
+    folder = run_dir(spark, "line-hashes")
     rest = [c for c in df.columns if c not in (key, text, "removed_chunks")]
-    chunked = chunk_lines(df.select(F.col(key).alias("k"), F.col(text).alias("t"),
-                                    *(F.col(f"`{c}`").alias(f"rest{i}") for i, c in enumerate(rest))), "t", min_chars)
-    chunked.select("k", "marks").where("k is not null").write.parquet(folder)
+    rows = df.select(F.col(key).alias("k"), F.col(text).alias("t"),
+                     *(F.col(f"`{c}`").alias(f"rest{i}") for i, c in enumerate(rest)))
+    keyed = rows.where("k is not null")
+    with_lines(keyed, "t").withColumn("hashes", F.expr(_HASHES)).select(
+        "k", F.expr(_ROLLING).alias("rolling")).write.parquet(f"{folder}/all")
 
-    places = spark.read.parquet(folder).select("k", F.posexplode("marks").alias("no", "hash")).where(
-        "hash is not null")
-    repeated = places.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("k", "no")).alias("first"))
-    found = materialize(places.join(repeated.where("times > 1"), "hash").groupBy("k").agg(
-        F.collect_set(F.struct("no", "hash", (F.struct("k", "no") != F.col("first")).alias("later"))).alias("found")))
-    # Without further columns, both joins below read the same shuffled chunks.
-    keyed = chunked.where("k is not null").drop("t", "marks")
-    texts = keyed.join(found, "k").select(F.explode(F.transform("found", lambda x: F.struct(
-        x["hash"].alias("hash"), F.btrim(F.get("chunks", x["no"]), F.lit(" \n\t\r")).alias("chunk")))).alias("x"))
-    same = texts.groupBy("x.hash").agg(F.collect_set("x.chunk").alias("kinds")).where("size(kinds) = 1").select("hash")
-    removed = found.select("k", F.inline("found")).where("later").join(same, "hash").groupBy("k").agg(
-        F.collect_set("no").alias("gone"))
+    places = spark.read.parquet(f"{folder}/all").select("k", F.posexplode("rolling").alias("no", "hash"))
+    places.groupBy("hash").count().where("count > 1").select("hash").write.parquet(f"{folder}/repeated")
+    # Read again, the repeated hashes have a known size, and few of them are broadcast.
+    found = materialize(places.join(spark.read.parquet(f"{folder}/repeated"), "hash").groupBy("k").agg(
+        F.collect_set(F.struct("no", "hash")).alias("found")))
+    # Without further columns, both joins with the texts read the same shuffled rows.
+    pairs = with_lines(keyed.join(found, "k"), "t").select("k", F.inline(F.expr(_PAIR)))
+    same = pairs.groupBy("hash").agg(F.collect_set("pair").alias("kinds"), F.min(F.struct("k", "no")).alias(
+        "first")).where("size(kinds) = 1").select("hash", "first")
+    later = found.select("k", F.inline("found")).join(same, "hash").where(F.struct("k", "no") != F.col("first"))
+    gone = later.groupBy("k").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(
+        F.array("no", F.col("no") + 1))))).alias("gone"))
 
-    left = F.filter("chunks", lambda x, i: F.col("gone").isNull() | ~F.array_contains("gone", i))
-    names = {key: F.col("k"), text: F.array_join(left, "")} | {c: F.col(f"rest{i}") for i, c in enumerate(rest)}
-    whole = keyed.join(removed, "k", "left").unionByName(
-        chunked.where("k is null").drop("t", "marks").withColumn("gone", F.lit(None).cast("array<int>")))
-    return whole.select(*(names[c].alias(c) for c in df.columns if c != "removed_chunks"),
-                        F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"))
+    cut = with_lines(keyed.join(gone, "k", "left"), "t").withColumn(
+        "runs", F.expr(_RUNS.format(min_chars=min_chars)))
+    names = {key: F.col("k"), text: F.when(F.size("runs") > 0, F.expr(_LEFT)).otherwise(F.col("t")),
+             "removed_chunks": F.when(F.size("runs") > 0, F.size("runs")).otherwise(0)}
+    names |= {c: F.col(f"rest{i}") for i, c in enumerate(rest)}
+    columns = [*(c for c in df.columns if c != "removed_chunks"), "removed_chunks"]
+    unkeyed = rows.where("k is null").withColumns({"lines": F.lit(None).cast("array<string>"), "runs": F.lit(
+        None).cast("array<struct<first: int, next: int>>")})
+    return cut.drop("gone").unionByName(unkeyed).select(*(names[c].alias(c) for c in columns))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,30 @@ def test_repeated_passages_go_and_the_first_stays(spark):
         assert got[i].removed_chunks and len(got[i].text) < 0.65 * len(text)
 
 
+def _words(rng, n):
+    return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+
+
+def test_short_passages_go_whole_from_other_texts(spark):
+    rng = random.Random(4)
+    sentence = lambda: _words(rng, 10).capitalize() + ". "
+    passage = "".join(sentence() for _ in range(5))
+    around = [("".join(sentence() for _ in range(i % 4)), "".join(sentence() for _ in range(6))) for i in range(30)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(
+        [(i, a + passage + b) for i, (a, b) in enumerate(around)], "doc_id long, text string")).collect()}
+    assert got == {i: a + passage * (i == 0) + b for i, (a, b) in enumerate(around)}
+
+
+def test_the_least_length_is_that_of_the_whole_passage(spark):
+    rng = random.Random(5)
+    menu = "".join(_words(rng, 2) + "\n" for _ in range(40))
+    short = "".join(_words(rng, 2) + "\n" for _ in range(3))
+    texts = [f"{_words(rng, 9)}\n{part}{_words(rng, 9)}" for part in [menu] * 3 + [short] * 3]
+    got = [r.text for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(
+        [*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got == [texts[0], *(t.replace(menu, "") for t in texts[1:3]), *texts[3:]]
+
+
 def test_toxic_terms_are_learned_and_misspellings_found():
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("aeioulmnrst", k=6))
