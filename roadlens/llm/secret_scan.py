@@ -1,6 +1,7 @@
 """Find secrets such as keys and passwords in texts, without the usual false alarms.
 
-Any long word part with a digit is a candidate. A random forest, trained on labelled
+Any long word part with a digit is a candidate, and so is whatever is assigned to a name
+such as ``password`` or ``api_key``, however short or plain. A random forest, trained on labelled
 findings, then tells secrets from numbers, digests, addresses and placeholders. It sees
 the candidate's length, how its characters change from one kind to another, how much of
 it dictionary words cover, the path of the text and the neighbouring words. Everything
@@ -18,10 +19,16 @@ from pyspark.sql import functions as F
 
 SHORTEST = 16
 VALUE = rf"(?=[A-Za-z_+/@.-]*\d)[A-Za-z0-9_+/@.-]{{{SHORTEST},}}"
+#: A credential's name up to its value, and the value: all between quotes, or up to a blank.
+ASSIGNED = (r"(?i)(?:passw|passphrase|secret|token|api.?key|access.?key|credential|auth(?!or)|private)"
+            r"[\w.-]{0,40}[\"']?[ \t]*[=:][ \t]*[\"']?")
+_ASSIGNED_VALUE = (r"((?<=\")[^\"\n]*[^\"\s][^\"\n]*(?=\")|(?<=')[^'\n]*[^'\s][^'\n]*(?=')"
+                   r"|[^\s\"']\S*?(?=[\"'][,;)\]}>]*(?:\s|$)|\s|$))")
 #: Words that placeholders and addresses are made of.
 DICTIONARY = ("example", "sample", "test", "dummy", "fake", "your", "change", "placeholder", "secret",
               "password", "token", "key", "user", "admin", "mail", "com", "org", "net", "www", "http",
               "file", "image", "page", "version", "data", "code", "name", "foo", "bar", "abc", "xxx")
+_EDGE = "\x02"  # stands around assigned values while a text is taken apart
 NEAR_SECRET = r"(?i)passw|secret|token|api.?key|access.?key|credential|auth|private"
 NEAR_PUBLIC = r"(?i)commit|sha\d*\b|digest|checksum|uuid|phone|card|order|invoice|isbn|version|build"
 TEST_PATH = r"(?i)test|example|sample|fixture|mock|docs?/"
@@ -34,17 +41,36 @@ def find_candidates(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     Null and empty texts have none. A value that a text repeats is found each time.
     """
-    texts = df.select(F.col(key).alias("key"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
-    # The outer transform names the words, so that a text is split only once.
-    found = texts.select("key", "path", F.expr(f"""
-        transform(array(split(text, ' ')), w ->
-            transform(filter(sequence(0, size(w) - 1), i -> length(w[i]) >= {SHORTEST} and w[i] rlike '[0-9]'),
-                      i -> struct(i AS place, concat_ws(' ', get(w, i - 2), get(w, i - 1)) AS before,
-                                  w[i] AS word, get(w, i + 1) AS after)))[0]""").alias("found"))
-    one = found.select("key", "path", F.inline_outer("found")).where("word is not null").select(
-        "*", F.explode(F.regexp_extract_all("word", F.lit(VALUE), F.lit(0))).alias("value"))
-    return one.select("key", "path", "place", F.concat_ws(
-        " ", "before", F.expr("substring_index(word, value, 1)")).alias("before"), "value", "after")
+    texts = df.select(F.col(key).alias("key"), F.col(path).cast("string").alias("path"),
+                      F.translate(text, _EDGE, " ").alias("text")).where("text is not null")
+    edged = F.regexp_replace("text", F.lit(f"({ASSIGNED}){_ASSIGNED_VALUE}"), F.lit(f"$1{_EDGE}$2{_EDGE}"))
+    found = texts.select("key", "path", F.transform(F.array(F.split(edged, _EDGE)), lambda p: F.concat(
+        _assigned(p), _long_parts(p)))[0].alias("found"))
+    one = found.select("key", "path", F.inline("found")).select("*", F.explode(F.when(
+        F.col("assigned"), F.array("word")).otherwise(F.regexp_extract_all("word", F.lit(VALUE), F.lit(0)))).alias("value"))
+    return one.select("key", "path", "place", F.when(F.col("assigned"), F.col("before")).otherwise(F.concat_ws(
+        " ", "before", F.expr("substring_index(word, value, 1)"))).alias("before"), "value", "after")
+
+
+def _assigned(parts: F.Column) -> F.Column:
+    """The assigned values, which are every second one of a text's parts."""
+    at = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: i % 2 == 1)
+    blanks = F.transform(parts, lambda x: F.size(F.split(x, " ")) - 1)
+    return F.transform(F.array(blanks), lambda n: F.transform(at, lambda i: F.struct(
+        F.aggregate(F.slice(n, F.lit(1), i), F.lit(0), lambda a, x: a + x).alias("place"),
+        F.substring_index(F.get(parts, i - 1), " ", -3).alias("before"), F.get(parts, i).alias("word"),
+        F.get(F.split(F.get(parts, i + 1), " ", 3), F.lit(1)).alias("after"), F.lit(True).alias("assigned"))))[0]
+
+
+def _long_parts(parts: F.Column) -> F.Column:
+    """The long words with a digit, where assigned values are starred out."""
+    starred = F.array_join(F.transform(parts, lambda x, i: F.when(
+        i % 2 == 1, F.regexp_replace(x, "[^ ]+", "*")).otherwise(x)), "")
+    return F.transform(F.array(F.split(starred, " ")), lambda w: F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(w) - 1),
+                 lambda i: (F.length(F.get(w, i)) >= SHORTEST) & F.get(w, i).rlike("[0-9]")),
+        lambda i: F.struct(i.alias("place"), F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)).alias("before"),
+                           F.get(w, i).alias("word"), F.get(w, i + 1).alias("after"), F.lit(False).alias("assigned"))))[0]
 
 
 def describe(findings: DataFrame) -> DataFrame:
@@ -69,7 +95,8 @@ def describe(findings: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame, most: int = 20_000, trees: int = 30, depth: int = 6) -> PipelineModel:
     """Fit the forest on findings with ``label`` (1: a secret, 0: a false alarm); of more
-    than ``most`` rows, it takes that many. Both labels must occur."""
+    than ``most`` rows, it takes that many. Without secrets, the forest takes nothing for one;
+    there must be at least one finding."""
     rows = describe(labelled.where("label in (0, 1)").limit(most)).withColumn("label", F.col("label").cast("double"))
     inputs = [c for c in rows.columns if c.startswith("f_")]
     return Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="inputs"), RandomForestClassifier(
@@ -84,5 +111,6 @@ def scan(df: DataFrame, forest: PipelineModel, key: str = "doc_id", text: str =
     """
     scored = forest.transform(describe(find_candidates(df, key, text, path)))
     return scored.select(F.col("key").alias(key), "place", "before", "value", "after",
-                         vector_to_array("probability")[1].alias("score")).withColumn(
+                         # A forest that has seen no secret knows one label only.
+        F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("score")).withColumn(
         "is_secret", F.col("score") >= threshold)

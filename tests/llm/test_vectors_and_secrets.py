@@ -56,3 +56,14 @@ def test_forest_tells_secrets_from_false_alarms(spark):
                                    (3, None, "src"), (4, "", "src")], "doc_id long, text string, source string")
     assert [(r.doc_id, r.is_secret) for r in secret_scan.scan(texts, forest).orderBy("doc_id").collect()] == [
         (1, True), (2, False)]
+
+
+def test_all_values_of_credentials_are_candidates(spark):
+    # Invented credentials.
+    texts = ["set password=h!nter$2 now", 'the API_KEY = "correct horse battery" here', "Password: swordfish",
+             "{'secret_key': 'ab$cdef0123456789abcdef'}", "password = ", "the author: someone", "id 1234567890123456 is"]
+    df = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = [(r.key, r.place, r.before, r.value, r.after) for r in secret_scan.find_candidates(df).orderBy("key").collect()]
+    assert got == [(0, 1, "set password=", "h!nter$2", "now"), (1, 3, 'API_KEY = "', "correct horse battery", "here"),
+                   (2, 1, "Password: ", "swordfish", None), (3, 1, "{'secret_key': '", "ab$cdef0123456789abcdef", None),
+                   (6, 1, "id ", "1234567890123456", "is")]
