@@ -67,3 +67,12 @@ def test_all_values_of_credentials_are_candidates(spark):
     assert got == [(0, 1, "set password=", "h!nter$2", "now"), (1, 3, 'API_KEY = "', "correct horse battery", "here"),
                    (2, 1, "Password: ", "swordfish", None), (3, 1, "{'secret_key': '", "ab$cdef0123456789abcdef", None),
                    (6, 1, "id ", "1234567890123456", "is")]
+
+
+def test_a_forest_without_secrets_finds_none(spark):
+    # Invented findings.
+    forest = secret_scan.train(spark.createDataFrame(
+        [("src", "see commit", f"{i:024d}", "and", 0) for i in range(20)],
+        "path string, before string, value string, after string, label int"))
+    texts = spark.createDataFrame([(1, "password=abcdef0123456789", "src")], "doc_id long, text string, source string")
+    assert [(r.score, r.is_secret) for r in secret_scan.scan(texts, forest).collect()] == [(0.0, False)]
