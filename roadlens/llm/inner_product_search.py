@@ -141,6 +141,7 @@ def largest_products(df: DataFrame, key: str, vector: str, every: int, k: int) -
 
 def embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 largest products of every 50th embedding, in steps of 1/256, with all others."""
-    scaled = read_table(spark, folder, "embeddings").select("vec_id", F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("steps"))
-    return largest_products(scaled, "vec_id", "steps", every=50, k=5)
+    # Rounding turns NaN and infinite numbers into finite ones, so they go before it.
+    usable = usable_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    scaled = usable.select("id", F.transform("v", lambda x: F.floor(x * 256).cast("double")).alias("steps"))
+    return largest_products(scaled, "id", "steps", every=50, k=5)

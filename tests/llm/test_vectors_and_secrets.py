@@ -31,6 +31,14 @@ def test_largest_products_equal_full_comparison(vectors):
     assert got == want
 
 
+def test_embeddings_without_finite_numbers_take_no_part(spark, tmp_path):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    odd = [(50 + i, [x, 1.0]) for i, x in enumerate([float("inf"), float("-inf"), float("nan"), None])]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = inner_product_search.embedding_products(spark, str(tmp_path)).collect()
+    assert {r.query_id for r in got} == {0} and {r.vec_id for r in got} == {1, 2, 3, 4, 5}
+
+
 def test_products_beyond_doubles_are_exact():
     big = np.array([[2.0 ** 31, 1.0]])
     assert inner_product_search.products(big, np.array([2.0 ** 31, 1.0])).tolist() == [2 ** 62 + 1]
