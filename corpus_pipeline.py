@@ -27,9 +27,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    grouped = simhash.near_duplicates(docs, words=4, max_bits=4)
-    return grouped.where("doc_id = component_id").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates. Documents
+    without an id come last in a group, and of rows that share an id one stays, too."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.xxhash64(*docs.columns).alias("content"), F.hash(*docs.columns).alias("check"))
+    grouped = simhash.near_duplicates(docs.withColumn("row", row), "row", words=4, max_bits=4)
+    return grouped.where(F.col("row").eqNullSafe(F.col("component_id"))).dropDuplicates(["row"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

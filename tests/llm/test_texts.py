@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadlens.llm import bpe_codec, language_id, line_dedup, simhash, source_mix, token_counts, toxicity
 from roadlens.llm.components import connected_components
 
@@ -162,6 +163,14 @@ def test_mix_comes_near_its_targets(spark):
     assert source_mix.mix(df, [5.0, 2.0, 1.0]).count() == sum(len(r.shards) for r in plan)
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(8)
+    a, b, c, d = (_words(rng, 60) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (2, c), (None, c), (3, d), (3, d + " ")]
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.text.strip(), r.doc_id) for r in got.collect()) == sorted([(a, None), (b, None), (c, 1), (d, 3)])
+
+
 def test_large_shards_are_split_without_changing_the_mix(spark, monkeypatch):
     df = spark.createDataFrame([(i, "w " * (i % 50), "ab"[i % 2]) for i in range(400)],
                                "doc_id long, text string, source string")
