@@ -8,8 +8,9 @@ proportion, as if all drawn blocks had been shuffled together. Each source then
 its blocks out in a random order, and every shard is shuffled by itself.
 
 Only totals by source and by block pass through the driver. A source has at most
-``MAX_BLOCKS`` blocks, however many documents it has. The block that reaches the target is
-hashed once more into as many pieces, which are taken as long as they fit. Shards of more
+``MAX_BLOCKS`` blocks, however many documents it has. A block that exceeds what is left of
+the target is passed over. At the end, the smallest of these is hashed once more into as
+many pieces, which are taken as long as they fit. Shards of more
 than ``SHARD_WORDS`` words are dealt out at random into smaller ones.
 """
 
@@ -68,11 +69,16 @@ class Source:
         passes = int(self.target // self.size) if self.size else 0
         drawn = [(p, b) for p in range(passes) for b in self.words]
         rest = self.target - passes * self.size
+        beyond = []
         for b in rng.permutation(sorted(self.words)).tolist() if rest > 0 else []:
-            drawn.append((passes, b))
             if self.words[b] > rest:
-                return drawn, b, rest
-            rest -= self.words[b]
+                beyond.append(b)
+            else:
+                drawn.append((passes, b))
+                rest -= self.words[b]
+        if rest > 0 and beyond:
+            part = min(beyond, key=lambda b: self.words[b])
+            return [*drawn, (passes, part)], part, rest
         return drawn, -1, 0.0
 
 

@@ -163,6 +163,13 @@ def test_mix_comes_near_its_targets(spark):
     assert source_mix.mix(df, [5.0, 2.0, 1.0]).count() == sum(len(r.shards) for r in plan)
 
 
+def test_a_very_large_block_does_not_end_the_draw():
+    words = {0: 10_000} | {b: 100 for b in range(1, 31)}
+    for seed in range(20):
+        drawn, part, rest = source_mix.Source("a", 13_000, 2_050.0, 31, words).draws(np.random.default_rng(seed))
+        assert sum(words[b] for _, b in drawn if b != part) == 2_000 and part > 0 and rest == 50
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     rng = random.Random(8)
     a, b, c, d = (_words(rng, 60) for _ in range(4))
