@@ -1,4 +1,8 @@
-"""Reading declared fields out of JSON object text.
+"""Reading declared fields out of JSON text.
+
+A text counts only if it is one JSON value and nothing else. Spark's parser ignores what
+follows a value, so each text is parsed as the first element of an array that ends with a
+marker: the marker comes second only if the text before it is exactly one value.
 
 ``from_json`` returns a bare number re-printed (``7.10`` becomes ``7.1``), so a
 field holding a bare number takes its text as written from the object text
@@ -15,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NUMBER = r"(-?[0-9][0-9.eE+-]*)"
+_END = "~end"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def _number_text(obj: Column, field: str) -> Column:
@@ -27,53 +33,54 @@ def select_object_fields(df: DataFrame, obj: str, fields: list[str], keep: list)
     ``obj``, as text columns named by field.
 
     A JSON string gives its value, a bare number its text as written, and JSON
-    null, a missing field or text that is not an object give null.
+    null, a missing field or text that is not one object give null.
 
-    The object is parsed once, in its own projection, into a struct of every
-    field; the fields are read from that struct in the next one. Reading each
-    field straight off ``from_json`` would let the optimizer narrow the parse
-    to one field per column and parse every object once per field.
+    Each object is parsed once, in a generator with one row as its result. The
+    optimizer pushes filters below a projection and copies the definitions they
+    use, but a filter on what a generator returns stays above it.
     """
-    # Text that is not one whole object becomes null before it is parsed for fields.
-    df = df.withColumn(obj, F.when(is_json_object(obj), F.col(obj)))
     text = F.col(obj)
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    # One pattern test per object; only objects holding a bare number pay for
-    # the per-field extraction.
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]
+                                      + [T.StructField(_END, T.IntegerType())]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), schema, _STRICT)
+    # Only objects holding a bare number pay for the per-field extraction.
     bare = text.rlike(r"\"\s*:\s*-?[0-9]")
-    staged = df.select(*keep, text, F.from_json(text, schema).alias("_fields"),
-                       bare.alias("_bare"))
-    parsed = F.col("_fields")
-    # Each field references the parsed struct once, so a filter pushed below
-    # this projection (which inlines the definition) parses the object once.
-    return staged.select(*keep, *[
-        _as_written(parsed[f], F.when(F.col("_bare"), _number_text(text, f))).alias(f)
-        for f in fields])
 
+    def read(found: Column) -> Column:
+        values = found["values"]
+        whole = (F.size(values) == 2) & (values[1][_END] == 1)
+        return F.when(whole, F.struct(*[
+            F.when(found["bare"], _as_written(values[0][f], _number_text(text, f)))
+            .otherwise(values[0][f]).alias(f) for f in fields]))
 
-def _as_written(parsed: Column, number: Column) -> Column:
-    """``number`` where it is the same number as the parsed value; a nested field of the
-    same name may have matched instead. ``transform`` names the value, so that it is
-    parsed once."""
-    def chosen(value: Column) -> Column:
-        same = value.try_cast("double") == number.try_cast("double")
-        return F.when(same, number).otherwise(value)
+    once = F.transform(F.array(F.struct(parsed.alias("values"), bare.alias("bare"))), read)
+    return df.select(*keep, F.inline_outer(once))
 
-    return F.transform(F.array(parsed), chosen)[0]
 
-
-def is_json_object(obj) -> Column:
-    """True when the text is one JSON object and nothing else."""
-    obj = F.col(obj) if isinstance(obj, str) else obj
-    return is_one_json_value(obj) & F.ltrim(obj).startswith("{")
-
-
-def is_one_json_value(text: Column) -> Column:
-    """True when the text is a single JSON value: as a field of an object, it leaves the
-    field behind it readable. Spark's own parser ignores what follows a value."""
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"~end":1}'))
-    end = F.from_json(framed, "`~end` int", {"allowSingleQuotes": "false"})["~end"]
-    return F.coalesce(end == 1, F.lit(False))
+def _as_written(parsed: Column, number: Column) -> Column:
+    """``number`` where it is the same number as the parsed value; a nested field of the
+    same name may have matched instead."""
+    return F.when(parsed.try_cast("double") == number.try_cast("double"), number).otherwise(parsed)
+
+
+def array_elements(text: Column) -> Column:
+    """The elements of a JSON array, each as text (a JSON string as its value); null for
+    text that is not one array."""
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END}"]]')), "array<array<string>>", _STRICT)
+    return F.transform(F.array(framed), lambda parts: F.when(
+        (F.size(parts) == 2) & (parts[1][0] == _END), parts[0]))[0]
+
+
+def array_objects(text: Column) -> Column:
+    """The elements of a JSON array as structs ``(element, is_object)``; null for text that
+    is not one array. A JSON string that holds the text of an object is not an object."""
+    # No bracket follows a quote unless a string begins with it, so few texts are parsed twice.
+    strings = F.when(text.rlike(r"\"\s*\{"), F.transform(
+        F.from_json(text, "array<variant>", _STRICT), lambda v: F.schema_of_variant(v) == "STRING"))
+    return F.zip_with(array_elements(text), F.coalesce(strings, F.array().cast("array<boolean>")),
+                      lambda element, is_string: F.struct(element.alias("element"), (
+                          F.coalesce(element.startswith("{"), F.lit(False))
+                          & ~F.coalesce(is_string, F.lit(False))).alias("is_object")))
 
 
 def has_key(obj, key: str) -> Column:

@@ -11,6 +11,9 @@ from roadlens.sources import topic
 from roadlens.streaming import replay
 
 
+SNAPSHOTS = "path string, observed_at timestamp, body string"
+
+
 def _decoded(spark, value):
     # Records made up for the test.
     records = spark.createDataFrame([(0, 1, dt.datetime(2024, 1, 1), b"", value.encode())],
@@ -24,7 +27,11 @@ def _decoded(spark, value):
     ("{'_traffic':'7'}", None),
     ('{"_traffic":"7"} and more', None),
     ('{"_traffic":"7"}{"_traffic":"8"}', None),
+    ('{"_traffic":"7"},"b":2', None),
+    ('{"_traffic":"7"},{"_traffic":"8"}', None),
+    ('{"_traffic":"7"}]', None),
     ('[{"_traffic":"7"}]', None),
+    ('"{}"', None),
 ])
 def test_only_whole_objects_and_their_own_fields_count(spark, value, traffic):
     assert _decoded(spark, value)["traffic"] == traffic
@@ -41,12 +48,30 @@ def test_doubles(spark, text, number):
 
 
 @pytest.mark.parametrize("body, valid", [("[]", True), (' [{"a":1}] ', True), ('[{"a":1}][{"a":2}]', False),
+                                         ('[{"a":1}],"b":[2]', False), ('[{"a":1}]]', False),
                                          ('{"a":1}', False), ('[{"a":1}', False), ("", False)])
 def test_snapshot_bodies(spark, body, valid):
     df = spark.createDataFrame([(body,)], "body string")
     assert df.select(feed.body_valid()).first()[0] is valid
 
 
+def test_text_holding_an_object_is_no_reading(spark):
+    # Made up: of four elements, the second is text and the third a number.
+    body = '[{"segmentid":"1"}, " {\\"segmentid\\":\\"2\\"}", 3, {"segmentid": "4", "b": {"c": "{"}}]'
+    df = spark.createDataFrame([("p", dt.datetime(2024, 1, 1), body)], SNAPSHOTS)
+    got = [(r.position, r.segmentid) for r in feed.snapshot_readings(df).orderBy("position").collect()]
+    assert got == [(0, "1"), (3, "4")]
+
+
+def test_filters_do_not_parse_again(spark, sf001):
+    """Parsing stays in one place of the plan, whatever filters follow."""
+    records = congestion.decode_segments(topic.recorded_topic(spark, sf001, "segment_messages"))
+    for df in (congestion.congestion_counts(records), feed.fresh_readings_job(spark, sf001)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert not [line for line in plan if "Filter" in line and "from_json" in line]
+        assert sum(line.count("from_json(") for line in plan) <= 4
+
+
 @pytest.mark.parametrize("wkt, valid", [
     ("POLYGON ((0 0, .5 0, .5 5., 00.5 0.7, 0 0))", True),
     ("POLYGON ((0 0 1, 1 0 1, 1 1 1, 0 0 1))", False),
