@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.sources import files
+
 
 def write_zone(df: DataFrame, path: str, fmt: str = "parquet",
                partition_by: list[str] | None = None) -> None:
@@ -44,18 +46,33 @@ def structs_to_json(df: DataFrame) -> DataFrame:
 
 @dataclass
 class FolderTables:
-    """Serving tables as Parquet folders under ``root``."""
+    """Serving tables as Parquet folders under ``root``.
+
+    A table is replaced by writing its next version beside the one that readers use; they
+    see it once it is complete. The version before stays, for readers that have begun with
+    it. Earlier ones are removed if this object wrote them.
+    """
 
     root: str
+    _written: dict[str, list[int]] = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def replace(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        spark, path = df.sparkSession, self.path(name)
+        number = max(files.versions(spark, path), default=-1) + 1
+        df.write.mode("overwrite").parquet(f"{path}/version={number}")
+        mine = self._written.setdefault(name, [])
+        mine.append(number)
+        while len(mine) > 2:
+            files.delete(spark, f"{path}/version={mine.pop(0)}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        found = files.versions(spark, self.path(name))
+        if not found:
+            raise FileNotFoundError(f"no complete version of {name}")
+        return spark.read.parquet(f"{self.path(name)}/version={found[-1]}")
 
 
 @dataclass

@@ -53,3 +53,12 @@ def to_kafka_records(df: DataFrame, key: str = "key", value: str = "value") -> D
     """Project the binary key and value a Kafka sink writes."""
     return df.select(F.col(key).cast("binary").alias("key"),
                      F.col(value).cast("binary").alias("value"))
+
+
+def offset_slices(records: DataFrame, slices: int) -> DataFrame:
+    """Add ``slice``, 0 to ``slices - 1``: each topic partition's offsets cut into as many
+    equal ranges, so that slices follow each other as the records arrived."""
+    spans = records.groupBy("partition").agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"))
+    share = (F.col("offset") - F.col("_first")) / (F.col("_last") - F.col("_first") + 1)
+    return records.join(spans, "partition").select(
+        *records.columns, F.floor(share * slices).cast("int").alias("slice"))
