@@ -41,6 +41,12 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(where, True)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a folder whose parts were written one by one as complete."""
+    fs, where = _at(spark, f"{path}/_SUCCESS")
+    fs.create(where, False).close()
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the completely written ``version=N`` folders under ``path``, in order."""
     names = [n for n in children(spark, path) if n.startswith("version=")]

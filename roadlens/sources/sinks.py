@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.sources import files
+from roadlens.sources.tables import CSV_FORMAT
 
 
 def write_zone(df: DataFrame, path: str, fmt: str = "parquet",
@@ -23,7 +24,7 @@ def write_zone(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_FORMAT).csv(path)
     else:
         writer.format(fmt).save(path)
 

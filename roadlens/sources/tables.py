@@ -32,9 +32,20 @@ def read_export(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     return read_table(spark, folder, EXPORT_TABLES[dataset])
 
 
+# CSV as most exporters write it: text that holds a quote, comma or line break is quoted and
+# quotes inside it are doubled. Nothing is trimmed, and a backslash is a plain character.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV export, every column as nullable text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """A headered CSV export (a file or a folder of files), every column as nullable text.
+
+    Quoted text may hold line breaks, so a file is read by one task: export large tables as
+    several files. All files need the same header; one with another order of columns is an
+    error, never a silent mix-up.
+    """
+    return spark.read.options(**CSV_FORMAT, multiLine=True, inferSchema=False, enforceSchema=False).csv(path)
 
 
 def require_columns(df: DataFrame, dataset: str, required: list[str] | None = None) -> DataFrame:

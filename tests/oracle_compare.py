@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["crashes", "people", "vehicles", "planning_regions", "feed_snapshots",
-          "segment_messages"]
+          "segment_messages", "traffic_history"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
