@@ -5,7 +5,7 @@ so the same plan serves replayed topics, tests and live streams. Readings are
 windowed by their record time into 10-second windows starting every 8
 seconds (a record falls in one or two windows), level 'UNKNOWN' is dropped
 before aggregating so it never reaches the state store, and region lookups
-test each reading's start point against broadcast region shapes.
+find each reading's start point in a grid that covers the regions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from roadlens.functions import bands
 from roadlens.functions.casts import lenient_double, lenient_int
 from roadlens.functions.json_fields import select_object_fields
 from roadlens.operators import spatial
-from roadlens.operators.spatial import RegionSize
+from roadlens.operators.spatial import RegionCover
 from roadlens.operators.prefix import prior_max
 from roadlens.plans.oracle import congestion_level_sql, lenient_int_sql
 from roadlens.schemas import SEGMENT_DOUBLE_FIELDS, SEGMENT_FIELDS, SEGMENT_TEXT_FIELDS
@@ -80,13 +80,12 @@ def congested_length(decoded: DataFrame) -> DataFrame:
             .agg(F.sum("_length").alias("total_length")))
 
 
-def _located(decoded: DataFrame, shapes: DataFrame, region_size: RegionSize) -> DataFrame:
+def _located(decoded: DataFrame, regions: RegionCover) -> DataFrame:
     points = decoded.where(F.col("start_lon").isNotNull() & F.col("_lif_lat").isNotNull())
-    return spatial.locate(points, shapes, "start_lon", "_lif_lat", region_size=region_size)
+    return spatial.locate(points, regions, "start_lon", "_lif_lat")
 
 
-def congestion_by_region(decoded: DataFrame, shapes: DataFrame,
-                         region_size: RegionSize, watermark: str | None = None) -> DataFrame:
+def congestion_by_region(decoded: DataFrame, regions: RegionCover, watermark: str | None = None) -> DataFrame:
     """Reading-region pairs per window, congestion level and region.
 
     With ``watermark`` the record time carries that delay, so an append-mode
@@ -95,16 +94,15 @@ def congestion_by_region(decoded: DataFrame, shapes: DataFrame,
     df = known_levels(decoded)
     if watermark:
         df = df.withWatermark(TIME_COLUMN, watermark)
-    located = _located(df, shapes, region_size)
+    located = _located(df, regions)
     return (windowed(located).groupBy("window", "congestion_level", "region_nam")
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def congested_length_by_region(decoded: DataFrame, shapes: DataFrame,
-                               region_size: RegionSize) -> DataFrame:
+def congested_length_by_region(decoded: DataFrame, regions: RegionCover) -> DataFrame:
     """Length of highly congested road per window and region."""
     high = decoded.where(F.col("congestion_level") == bands.HIGH_CONGESTION)
-    located = _located(high, shapes, region_size)
+    located = _located(high, regions)
     return (windowed(located).groupBy("window", "region_nam")
             .agg(F.sum("_length").alias("total_length")))
 
@@ -163,15 +161,13 @@ def latest_state(decoded: DataFrame) -> DataFrame:
                     "_best._last_updt", "_best.start_lon", "_best._lif_lat"))
 
 
-def segment_regions(decoded: DataFrame, shapes: DataFrame,
-                    region_size: RegionSize) -> DataFrame:
+def segment_regions(decoded: DataFrame, regions: RegionCover) -> DataFrame:
     """Each distinct segment start point with every region holding it (null
     region when none)."""
     points = (decoded.where(F.col("segmentid").isNotNull() & F.col("start_lon").isNotNull()
                             & F.col("_lif_lat").isNotNull())
               .select("segmentid", "start_lon", "_lif_lat").distinct())
-    return spatial.locate(points, shapes, "start_lon", "_lif_lat", how="left",
-                          region_size=region_size).select(
+    return spatial.locate(points, regions, "start_lon", "_lif_lat", how="left").select(
         "segmentid", "start_lon", "_lif_lat", "region_nam")
 
 
@@ -274,9 +270,8 @@ def decode_segments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_regions_job(spark: SparkSession, folder: str) -> DataFrame:
-    shapes = session.materialize(spatial.prepare_regions(tables.landed(spark, folder, "regions")))
-    return segment_regions(decode_segments(_records(spark, folder)), shapes,
-                           spatial.measure_regions(shapes))
+    regions = spatial.cover_regions(tables.landed(spark, folder, "regions"))
+    return segment_regions(decode_segments(_records(spark, folder)), regions)
 
 
 def segment_speed_profile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -315,7 +315,7 @@ def crashes_by_region_and_year(cleaned_crashes: DataFrame, regions: DataFrame) -
         (F.col("crash_type") == INJURY_OR_TOW).alias("injury"),
         (lenient_int("injuries_fatal") > 0).alias("fatal"))
         .where(_valid_point("lon", "lat")))
-    located = spatial.locate(points, spatial.prepare_regions(regions), "lon", "lat")
+    located = spatial.locate(points, spatial.cover_regions(regions), "lon", "lat")
     return located.groupBy("year", "region_nam").agg(
         F.count(F.lit(1)).alias("crashes"),
         F.count_if(F.coalesce(F.col("injury"), F.lit(False))).alias("injury_crashes"),
@@ -329,7 +329,7 @@ def injury_severity_by_region(cleaned_crashes: DataFrame, regions: DataFrame) ->
         "most_severe_injury",
         lenient_double("longitude").alias("lon"), lenient_double("latitude").alias("lat"))
         .where(_valid_point("lon", "lat")))
-    located = spatial.locate(points, spatial.prepare_regions(regions), "lon", "lat")
+    located = spatial.locate(points, spatial.cover_regions(regions), "lon", "lat")
     return located.groupBy("region_nam", "most_severe_injury").agg(
         F.count(F.lit(1)).alias("crashes"))
 

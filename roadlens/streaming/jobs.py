@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlens.operators.spatial import RegionSize
+from roadlens.operators.spatial import RegionCover
 from roadlens.plans import congestion as C
 from roadlens.plans import feed
 from roadlens.streaming.sinks import BatchTables
@@ -60,11 +60,8 @@ def start_congestion_counts(records: DataFrame, spec: StreamSpec) -> StreamingQu
     return _start(agg, spec, "complete", spec.tables.replace(COUNTS_TABLE))
 
 
-def start_congestion_by_region(records: DataFrame, shapes: DataFrame,
-                               region_size: RegionSize,
-                               spec: StreamSpec) -> StreamingQuery:
-    agg = C.with_window_json(C.congestion_by_region(C.decode_segments(records), shapes,
-                                                    region_size))
+def start_congestion_by_region(records: DataFrame, regions: RegionCover, spec: StreamSpec) -> StreamingQuery:
+    agg = C.with_window_json(C.congestion_by_region(C.decode_segments(records), regions))
     return _start(agg, spec, "complete", spec.tables.replace(REGION_TABLE))
 
 
@@ -73,10 +70,8 @@ def start_congested_length(records: DataFrame, spec: StreamSpec) -> StreamingQue
     return _start(agg, spec, "complete", spec.tables.replace(LENGTH_TABLE))
 
 
-def start_congested_length_by_region(records: DataFrame, shapes: DataFrame,
-                                     region_size: RegionSize, spec: StreamSpec) -> StreamingQuery:
-    agg = C.with_window_json(C.congested_length_by_region(C.decode_segments(records), shapes,
-                                                          region_size))
+def start_congested_length_by_region(records: DataFrame, regions: RegionCover, spec: StreamSpec) -> StreamingQuery:
+    agg = C.with_window_json(C.congested_length_by_region(C.decode_segments(records), regions))
     return _start(agg, spec, "complete", spec.tables.replace(REGION_LENGTH_TABLE))
 
 
@@ -88,14 +83,12 @@ def start_watermarked_counts(records: DataFrame, spec: StreamSpec,
     return _start(agg, spec, "append", spec.tables.append(WATERMARKED_TABLE))
 
 
-def start_watermarked_counts_by_region(records: DataFrame, shapes: DataFrame,
-                                       region_size: RegionSize, spec: StreamSpec,
+def start_watermarked_counts_by_region(records: DataFrame, regions: RegionCover, spec: StreamSpec,
                                        watermark: str = C.WATERMARK) -> StreamingQuery:
     """Append-mode counts per window, level and region, written once per
     closed window; regions are joined without state, so only the window
     counts are kept until the watermark passes."""
-    agg = C.with_window_json(C.congestion_by_region(C.decode_segments(records), shapes,
-                                                    region_size, watermark))
+    agg = C.with_window_json(C.congestion_by_region(C.decode_segments(records), regions, watermark))
     return _start(agg, spec, "append", spec.tables.append(REGION_WATERMARKED_TABLE))
 
 

@@ -27,9 +27,7 @@ from roadlens.streaming.runner import supervise
 def run(spark: SparkSession, records: DataFrame, regions: DataFrame, output: str, stop: threading.Event,
         every: str = "10 seconds") -> None:
     """Start the streams over ``records`` and keep them running until ``stop`` is set."""
-    shapes = session.materialize(spatial.prepare_regions(regions))
-    queries = run_congestion_streams(spark, records, shapes, spatial.measure_regions(shapes), output,
-                                     {"processingTime": every})
+    queries = run_congestion_streams(spark, records, spatial.cover_regions(regions), output, {"processingTime": every})
     supervise(queries, stop)
 
 

@@ -70,7 +70,7 @@ def test_congestion_by_region(spark, data_root, folder_name):
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_congestion_by_region_watermarked(spark, data_root, folder_name):
-    # The folder's topic is one file, so one micro-batch: nothing is late, and
+    # Replayed as one micro-batch: nothing is late, and
     # the windows written are those ending by the final watermark, 15 seconds
     # behind the latest record time of a known level.
     folder = _folder(data_root, folder_name)
@@ -84,7 +84,7 @@ def test_congestion_by_region_watermarked(spark, data_root, folder_name):
             for start, end in windows(t):
                 if end <= watermark:
                     want[(start, end, level, name)] += 1
-    got = rows_of_spark(replay.congestion_by_region_watermarked_stream(spark, folder))
+    got = rows_of_spark(replay.congestion_by_region_watermarked_stream(spark, folder, 1))
     assert got == Counter({(*k, n): 1 for k, n in want.items()})
 
 
