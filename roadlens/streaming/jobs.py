@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators.spatial import RegionCover
+from roadlens.plans import archive, feed
 from roadlens.plans import congestion as C
-from roadlens.plans import feed
 from roadlens.streaming.sinks import BatchTables
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -32,6 +32,7 @@ REGION_WATERMARKED_TABLE = "Congestion_level_number_per_region_closed"
 DISTINCT_TABLE = "Distinct_segments_of_congestion_level"
 APPROX_TABLE = "Approx_segments_of_congestion_level"
 STATE_TABLE = "Latest_segment_state"
+ALERTS_TABLE = "Slowdown_alerts"
 
 
 @dataclass
@@ -108,6 +109,14 @@ def start_latest_segment_state(records: DataFrame, spec: StreamSpec) -> Streamin
     return _start(agg, spec, "update", spec.tables.upsert(STATE_TABLE, "segmentid"))
 
 
+def start_slowdown_alerts(records: DataFrame, usual: DataFrame, spec: StreamSpec) -> StreamingQuery:
+    """Append an alert for each record far below its segment's usual speed (``archive.usual_speeds``,
+    best read from a table, so that Spark knows whether it is small enough to broadcast).
+    The checkpoint remembers alerts already given, also over a restart."""
+    alerts = archive.slowdown_alerts(C.decode_segments(records), usual)
+    return _start(alerts, spec, "append", spec.tables.append(ALERTS_TABLE))
+
+
 def start_forward_topic(records: DataFrame, checkpoint: str, sink: dict,
                         trigger: dict | None = None) -> StreamingQuery:
     """Forward key and value of every record unchanged.
