@@ -1,10 +1,12 @@
 """Remove passages of several lines that repeat anywhere in a corpus.
 
-A text is cut into lines, long ones at their stops and commas. A rolling hash covers each
-two neighbouring lines. Where it repeats, both lines belong to a repeated passage, whatever
-stands before and after them. So a passage is found to the line in any surroundings.
-Lines whose hash repeats are compared byte by byte. If all of one hash are equal, all but
-the first ones are removed; otherwise they stay. Everything here is DataFrame functions.
+A text is cut into lines, at line breaks and at the ends of sentences. A rolling hash covers
+each two neighbouring lines, and where it is smallest among its neighbours, a chunk begins.
+These boundaries depend on the lines around them alone, so a passage has the same ones in any
+text, and every passage of four lines has one. A chunk whose boundary stands elsewhere is
+compared with its first occurrence, byte by byte, line for line in both directions. So a
+repeated passage goes to the line, and where it stood first it stays whole. Everything here
+is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,17 +17,29 @@ from pyspark.sql import functions as F
 from roadlens.llm.common import read_table
 from roadlens.session import materialize, run_dir
 
-#: A line ends after a line break; long ones also after a stop or comma and its space.
-LINE_ENDS = ("\n", ". ", ", ", "! ", "? ")
+#: A line ends after a line break, or after a sentence's last mark and its space.
+LINE_ENDS = ("\n", ". ", "! ", "? ")
 _MARK = "\x01"
 
-_HASHES = r"transform(lines, x -> xxhash64(btrim(x, ' \n\t\r')))"
-#: One for each line but the last; a single line has one too.
-_ROLLING = """
-    transform(slice(hashes, 1, greatest(size(hashes) - 1, 1)), (h, i) -> xxhash64(h, get(hashes, i + 1)))"""
-_PAIR = r"""
-    transform(found, x -> struct(x.hash AS hash, x.no AS no, transform(
-        slice(lines, x.no + 1, 2), y -> btrim(y, ' \n\t\r')) AS pair))"""
+#: A boundary is the smallest of three neighbouring rolling hashes.
+_BOUNDARIES = r"""
+    transform(array(transform(array(transform(lines, x -> xxhash64(btrim(x, ' \n\t\r')))), h -> transform(
+        slice(h, 1, greatest(size(h) - 1, 1)), (x, i) -> xxhash64(x, get(h, i + 1))))[0]),
+    r -> filter(transform(r, (x, i) -> struct(i AS no, x AS hash)), b ->
+        coalesce(b.hash <= get(r, b.no - 1) AND b.hash <= get(r, b.no - 2), false)
+        OR coalesce(b.hash <= get(r, b.no - 1) AND b.hash <= get(r, b.no + 1), false)
+        OR coalesce(b.hash <= get(r, b.no + 1) AND b.hash <= get(r, b.no + 2), false)
+        OR size(r) < 3 AND b.hash = array_min(r)))[0]"""
+#: For each boundary found elsewhere, the two lines before it and four from it on. These
+#: reach to the next boundary or to a passage's ends: no three rolling hashes lack a boundary.
+_CHUNKS = r"""
+    transform(array(transform(lines, y -> btrim(y, ' \n\t\r'))), l -> transform(found, b -> struct(
+        b.hash AS hash, b.no AS no, slice(l, greatest(b.no - 2, 0) + 1, least(b.no, 2)) AS before,
+        slice(l, b.no + 1, 4) AS chunk)))[0]"""
+#: How many lines two chunks have in common from their start.
+_COMMON = """
+    coalesce(nullif(array_position(zip_with({a}, {b}, (x, y) -> coalesce(x = y, false)), false), 0) - 1,
+             greatest(size({a}), size({b})))"""
 #: Runs of neighbouring lines in ``gone``: the number of the first, and of the one after the last.
 _RUNS = r"""
     filter(zip_with(filter(gone, (x, i) -> i = 0 or gone[i - 1] < x - 1),
@@ -38,6 +52,10 @@ _LEFT = """
         zip_with(concat(array(0), runs.next), concat(runs.first, array(size(lines))), (a, b) -> struct(a, b)),
         x -> array_join(slice(lines, x.a + 1, greatest(x.b - x.a, 0)), '')), '')"""
 
+#: A boundary that has more than this share of all repeated ones is dealt to ``HOT_TASKS`` tasks.
+HOT_SHARE = 0.001
+HOT_TASKS = 64
+
 
 def with_lines(df: DataFrame, text: str) -> DataFrame:
     """Put the lines of the text into column ``lines``. Joined, they give the text again.
@@ -50,40 +68,64 @@ def with_lines(df: DataFrame, text: str) -> DataFrame:
         F.split(marked, _MARK)))
 
 
+def _join_by_hash(places: DataFrame, hashes: DataFrame, hot: DataFrame) -> DataFrame:
+    """Join places with one row per hash. The rows of very common hashes are repeated for
+    several tasks, and their places spread over these at random."""
+    hot = F.broadcast(hot.withColumn("hot", F.lit(True)))  # at most 1 / HOT_SHARE hashes
+    spread = places.join(hot, "hash", "left").withColumn(
+        "task", F.when(F.col("hot"), F.floor(F.rand() * HOT_TASKS)).otherwise(0).cast("int")).drop("hot")
+    tasks = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(HOT_TASKS - 1))).otherwise(F.array(F.lit(0)))
+    return spread.join(hashes.join(hot, "hash", "left").withColumn("task", F.explode(tasks)).drop("hot"),
+                       ["hash", "task"]).drop("task")
+
+
+def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
+    """Numbers of the lines (``gone``) of each text ``t`` with key ``k`` that stand elsewhere
+    before, in the same surroundings."""
+    boundaries = with_lines(texts, "t").select("k", F.inline(F.expr(_BOUNDARIES)))
+    boundaries.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(f"{folder}/repeated")
+    repeated = texts.sparkSession.read.parquet(f"{folder}/repeated")
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    hot = repeated.where(F.col("n") > total * HOT_SHARE).select("hash")
+    found = materialize(_join_by_hash(boundaries, repeated.select("hash"), hot).groupBy("k").agg(
+        F.array_sort(F.collect_set(F.struct("no", "hash"))).alias("found")))
+
+    chunks = with_lines(texts.join(found, "k"), "t").select("k", F.inline(F.expr(_CHUNKS)))
+    first = chunks.groupBy("hash").agg(F.min_by(F.struct("k", "no", "before", "chunk"), F.struct("k", "no")).alias("first"))
+    pairs = _join_by_hash(chunks, first, hot).where("(k, no) != (first.k, first.no)").select(
+        "k", "no", F.col("first.k").alias("first_k"), F.col("first.no").alias("first_no"),
+        F.expr(_COMMON.format(a="reverse(before)", b="reverse(first.before)")).alias("up"),
+        F.expr(_COMMON.format(a="chunk", b="first.chunk")).alias("down"),
+        F.expr("size(chunk) = 1 and size(first.chunk) = 1").alias("single"))
+    # Each line that goes is put down to its earliest place, and there it stays.
+    lines = materialize(pairs.where("down > 1 or down = 1 and single").select(
+        "k", "no", "first_k", "first_no", F.explode(F.expr("sequence(-up, down - 1)")).alias("by")).groupBy(
+        "k", (F.col("no") + F.col("by")).cast("int").alias("line")).agg(
+        F.min(F.struct(F.col("first_k").alias("k"), (F.col("first_no") + F.col("by")).cast("int").alias("line"))).alias("source")))
+    kept = lines.select("source.*").distinct().groupBy("k").agg(F.collect_list("line").alias("kept"))
+    return lines.groupBy("k").agg(F.collect_list("line").alias("gone")).join(kept, "k", "left").select(
+        "k", F.array_sort(F.array_except("gone", F.coalesce("kept", F.array().cast("array<int>")))).alias("gone"))
+
+
 def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text",
                            min_chars: int = 80) -> DataFrame:
     """The rows of ``df`` with repeated chunks taken out of column ``text``.
 
-    A chunk is a run of neighbouring lines, each of which stands beside the same line
-    earlier in the corpus: at a smaller key, or before it in the text. Only chunks of at
-    least two lines and ``min_chars`` characters are removed, and texts of a single line.
-    Any such passage goes whole, except where it stands first. White space around a line
-    doesn't matter. Adds ``removed_chunks``, their number, in place of a column of that name.
-    All rows stay, even if nothing is left of their text; null and empty texts stay as
-    they are, and so do rows without a key. Rows that share a key lose the same lines.
+    A chunk is a run of neighbouring lines that stand in the same order earlier in the
+    corpus: at a smaller key, or before it in the text. Only chunks of ``min_chars`` or more
+    characters are removed. Any such passage of four lines or more goes whole, except where
+    it stands first; shorter ones go if they are all of a text or hold a boundary. White
+    space around a line doesn't matter. Adds ``removed_chunks``, their number, in place of a
+    column of that name. All rows stay, even if nothing is left of their text; null and empty
+    texts stay as they are, and so do rows without a key. Rows that share a key lose the same
+    lines.
     """
-    spark = df.sparkSession
-    folder = run_dir(spark, "line-hashes")
     rest = [c for c in df.columns if c not in (key, text, "removed_chunks")]
     rows = df.select(F.col(key).alias("k"), F.col(text).alias("t"),
                      *(F.col(f"`{c}`").alias(f"rest{i}") for i, c in enumerate(rest)))
     keyed = rows.where("k is not null")
-    with_lines(keyed, "t").withColumn("hashes", F.expr(_HASHES)).select(
-        "k", F.expr(_ROLLING).alias("rolling")).write.parquet(f"{folder}/all")
-
-    places = spark.read.parquet(f"{folder}/all").select("k", F.posexplode("rolling").alias("no", "hash"))
-    places.groupBy("hash").count().where("count > 1").select("hash").write.parquet(f"{folder}/repeated")
-    # Read again, the repeated hashes have a known size, and few of them are broadcast.
-    found = materialize(places.join(spark.read.parquet(f"{folder}/repeated"), "hash").groupBy("k").agg(
-        F.collect_set(F.struct("no", "hash")).alias("found")))
-    # Without further columns, both joins with the texts read the same shuffled rows.
-    pairs = with_lines(keyed.join(found, "k"), "t").select("k", F.inline(F.expr(_PAIR)))
-    same = pairs.groupBy("hash").agg(F.collect_set("pair").alias("kinds"), F.min(F.struct("k", "no")).alias(
-        "first")).where("size(kinds) = 1").select("hash", "first")
-    later = found.select("k", F.inline("found")).join(same, "hash").where(F.struct("k", "no") != F.col("first"))
-    gone = later.groupBy("k").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(
-        F.array("no", F.col("no") + 1))))).alias("gone"))
-
+    # Without further columns, all joins with the texts read the same shuffled rows.
+    gone = _repeated_lines(keyed.select("k", "t"), run_dir(df.sparkSession, "line-chunks"))
     cut = with_lines(keyed.join(gone, "k", "left"), "t").withColumn(
         "runs", F.expr(_RUNS.format(min_chars=min_chars)))
     names = {key: F.col("k"), text: F.when(F.size("runs") > 0, F.expr(_LEFT)).otherwise(F.col("t")),
