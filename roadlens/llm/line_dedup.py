@@ -21,21 +21,20 @@ from roadlens.session import materialize, run_dir
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 _MARK = "\x01"
 
-#: A boundary is the smallest of three neighbouring rolling hashes.
-_BOUNDARIES = r"""
-    transform(array(transform(array(transform(lines, x -> xxhash64(btrim(x, ' \n\t\r')))), h -> transform(
-        slice(h, 1, greatest(size(h) - 1, 1)), (x, i) -> xxhash64(x, get(h, i + 1))))[0]),
-    r -> filter(transform(r, (x, i) -> struct(i AS no, x AS hash)), b ->
-        coalesce(b.hash <= get(r, b.no - 1) AND b.hash <= get(r, b.no - 2), false)
-        OR coalesce(b.hash <= get(r, b.no - 1) AND b.hash <= get(r, b.no + 1), false)
-        OR coalesce(b.hash <= get(r, b.no + 1) AND b.hash <= get(r, b.no + 2), false)
-        OR size(r) < 3 AND b.hash = array_min(r)))[0]"""
+_HASHES = r"transform(lines, x -> hash(btrim(x, ' \n\t\r')))"
+#: A boundary is the smallest of three neighbouring rolling hashes; these are its line numbers.
+_BOUNDARIES = """
+    transform(array(transform(slice(hashes, 1, greatest(size(hashes) - 1, 1)), (x, i) -> xxhash64(x, get(hashes, i + 1)))),
+    r -> filter(transform(r, (x, i) -> i), i ->
+        coalesce(r[i] <= get(r, i - 1) AND r[i] <= get(r, i - 2), false)
+        OR coalesce(r[i] <= get(r, i - 1) AND r[i] <= get(r, i + 1), false)
+        OR coalesce(r[i] <= get(r, i + 1) AND r[i] <= get(r, i + 2), false)
+        OR size(r) < 3 AND r[i] = array_min(r)))[0]"""
 #: For each boundary found elsewhere, the two lines before it and four from it on. These
 #: reach to the next boundary or to a passage's ends: no three rolling hashes lack a boundary.
-_CHUNKS = r"""
-    transform(array(transform(lines, y -> btrim(y, ' \n\t\r'))), l -> transform(found, b -> struct(
-        b.hash AS hash, b.no AS no, slice(l, greatest(b.no - 2, 0) + 1, least(b.no, 2)) AS before,
-        slice(l, b.no + 1, 4) AS chunk)))[0]"""
+_CHUNKS = """
+    transform(found, b -> struct(b.hash AS hash, b.no AS no, slice(hashes, greatest(b.no - 2, 0) + 1, least(b.no, 2)) AS before,
+        slice(hashes, b.no + 1, 4) AS chunk))"""
 #: How many lines two chunks have in common from their start.
 _COMMON = """
     coalesce(nullif(array_position(zip_with({a}, {b}, (x, y) -> coalesce(x = y, false)), false), 0) - 1,
@@ -65,7 +64,7 @@ def with_lines(df: DataFrame, text: str) -> DataFrame:
     for end in LINE_ENDS:
         marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
     return df.withColumn("lines", F.when(F.contains(text, F.lit(_MARK)), F.array(text)).otherwise(
-        F.split(marked, _MARK)))
+        F.split(F.rtrim(marked, F.lit(_MARK)), _MARK)))
 
 
 def _join_by_hash(places: DataFrame, hashes: DataFrame, hot: DataFrame) -> DataFrame:
@@ -82,31 +81,44 @@ def _join_by_hash(places: DataFrame, hashes: DataFrame, hot: DataFrame) -> DataF
 def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
     """Numbers of the lines (``gone``) of each text ``t`` with key ``k`` that stand elsewhere
     before, in the same surroundings."""
-    boundaries = with_lines(texts, "t").select("k", F.inline(F.expr(_BOUNDARIES)))
+    spark = texts.sparkSession
+    with_lines(texts, "t").select("k", F.expr(_HASHES).alias("hashes")).withColumn(
+        "boundaries", F.expr(_BOUNDARIES)).write.parquet(f"{folder}/lines")
+    hashes = spark.read.parquet(f"{folder}/lines")
+    boundaries = hashes.select("k", "hashes", F.explode("boundaries").alias("no")).select(
+        "k", "no", F.expr("xxhash64(hashes[no], get(hashes, no + 1))").alias("hash"))
     boundaries.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(f"{folder}/repeated")
-    repeated = texts.sparkSession.read.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
     total = repeated.agg(F.sum("n")).first()[0] or 0
     hot = repeated.where(F.col("n") > total * HOT_SHARE).select("hash")
-    found = materialize(_join_by_hash(boundaries, repeated.select("hash"), hot).groupBy("k").agg(
-        F.array_sort(F.collect_set(F.struct("no", "hash"))).alias("found")))
+    found = _join_by_hash(boundaries, repeated.select("hash"), hot).groupBy("k").agg(
+        F.collect_set(F.struct("no", "hash")).alias("found"))
 
-    chunks = with_lines(texts.join(found, "k"), "t").select("k", F.inline(F.expr(_CHUNKS)))
+    chunks = materialize(hashes.join(found, "k").select("k", F.inline(F.expr(_CHUNKS))))
     first = chunks.groupBy("hash").agg(F.min_by(F.struct("k", "no", "before", "chunk"), F.struct("k", "no")).alias("first"))
     pairs = _join_by_hash(chunks, first, hot).where("(k, no) != (first.k, first.no)").select(
         "k", "no", F.col("first.k").alias("first_k"), F.col("first.no").alias("first_no"),
         F.expr(_COMMON.format(a="reverse(before)", b="reverse(first.before)")).alias("up"),
-        F.expr(_COMMON.format(a="chunk", b="first.chunk")).alias("down"),
-        F.expr("size(chunk) = 1 and size(first.chunk) = 1").alias("single"))
+        F.expr(_COMMON.format(a="chunk", b="first.chunk")).alias("down"))
     # Each line that goes is put down to its earliest place, and there it stays.
-    lines = materialize(pairs.where("down > 1 or down = 1 and single").select(
-        "k", "no", "first_k", "first_no", F.explode(F.expr("sequence(-up, down - 1)")).alias("by")).groupBy(
+    lines = materialize(pairs.select("k", "no", "first_k", "first_no", F.explode(F.expr("sequence(-up, down - 1)")).alias("by")).groupBy(
         "k", (F.col("no") + F.col("by")).cast("int").alias("line")).agg(
         F.min(F.struct(F.col("first_k").alias("k"), (F.col("first_no") + F.col("by")).cast("int").alias("line"))).alias("source")))
-    kept = lines.select("source.*").distinct().groupBy("k").agg(F.collect_list("line").alias("kept"))
-    return lines.groupBy("k").agg(F.collect_list("line").alias("gone")).join(kept, "k", "left").select(
+    sources = lines.select("source").distinct().select("source.k", "source.line", "source")
+    equal = lines.join(_different_lines(texts, lines.unionByName(sources)), "source", "left_anti")
+    kept = sources.groupBy("k").agg(F.collect_list("line").alias("kept"))
+    return equal.groupBy("k").agg(F.collect_list("line").alias("gone")).join(kept, "k", "left").select(
         "k", F.array_sort(F.array_except("gone", F.coalesce("kept", F.array().cast("array<int>")))).alias("gone"))
 
 
+def _different_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sources of lines that have the same hash, but not the same bytes."""
+    wanted = lines.groupBy("k").agg(F.collect_list(F.struct("line", "source")).alias("wanted"))
+    found = with_lines(texts.join(wanted, "k"), "t").select(F.inline(F.expr(
+        r"transform(wanted, w -> struct(w.source AS source, btrim(lines[w.line], ' \n\t\r') AS bytes))")))
+    return found.distinct().groupBy("source").count().where("count > 1").select("source")
+
+
 def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text",
                            min_chars: int = 80) -> DataFrame:
     """The rows of ``df`` with repeated chunks taken out of column ``text``.
