@@ -97,17 +97,21 @@ def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
     chunks = materialize(hashes.join(found, "k").select("k", F.inline(F.expr(_CHUNKS))))
     first = chunks.groupBy("hash").agg(F.min_by(F.struct("k", "no", "before", "chunk"), F.struct("k", "no")).alias("first"))
     pairs = _join_by_hash(chunks, first, hot).where("(k, no) != (first.k, first.no)").select(
-        "k", "no", F.col("first.k").alias("first_k"), F.col("first.no").alias("first_no"),
-        F.expr(_COMMON.format(a="reverse(before)", b="reverse(first.before)")).alias("up"),
-        F.expr(_COMMON.format(a="chunk", b="first.chunk")).alias("down"))
+        "k", F.col("first.k").alias("first_k"), (F.col("first.no") - F.col("no")).alias("shift"),
+        (F.col("no") - F.expr(_COMMON.format(a="reverse(before)", b="reverse(first.before)"))).cast("int").alias("start"),
+        (F.col("no") + F.expr(_COMMON.format(a="chunk", b="first.chunk"))).cast("int").alias("end"))
+    # Chunks of one passage overlap and lie equally far from their first occurrence.
+    passages = pairs.where("start < end").repartition("k").groupBy("k", "first_k", "shift").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(start, end - 1)")))).alias("lines"))
     # Each line that goes is put down to its earliest place, and there it stays.
-    lines = materialize(pairs.select("k", "no", "first_k", "first_no", F.explode(F.expr("sequence(-up, down - 1)")).alias("by")).groupBy(
-        "k", (F.col("no") + F.col("by")).cast("int").alias("line")).agg(
-        F.min(F.struct(F.col("first_k").alias("k"), (F.col("first_no") + F.col("by")).cast("int").alias("line"))).alias("source")))
-    sources = lines.select("source").distinct().select("source.k", "source.line", "source")
-    equal = lines.join(_different_lines(texts, lines.unionByName(sources)), "source", "left_anti")
+    lines = materialize(passages.select("k", "first_k", "shift", F.explode("lines").alias("line")).groupBy(
+        "k", "line").agg(F.min(F.struct(F.col("first_k").alias("k"), (F.col("line") + F.col("shift")).alias("line"))).alias("source")))
+    sources = materialize(lines.select("source").distinct().select("source.k", "source.line", "source"))
+    different = materialize(_different_lines(texts, lines.unionByName(sources)))
+    if not different.isEmpty():
+        lines = lines.join(different, "source", "left_anti")
     kept = sources.groupBy("k").agg(F.collect_list("line").alias("kept"))
-    return equal.groupBy("k").agg(F.collect_list("line").alias("gone")).join(kept, "k", "left").select(
+    return lines.groupBy("k").agg(F.collect_list("line").alias("gone")).join(kept, "k", "left").select(
         "k", F.array_sort(F.array_except("gone", F.coalesce("kept", F.array().cast("array<int>")))).alias("gone"))
 
 
@@ -138,8 +142,9 @@ def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text
     keyed = rows.where("k is not null")
     # Without further columns, all joins with the texts read the same shuffled rows.
     gone = _repeated_lines(keyed.select("k", "t"), run_dir(df.sparkSession, "line-chunks"))
-    cut = with_lines(keyed.join(gone, "k", "left"), "t").withColumn(
-        "runs", F.expr(_RUNS.format(min_chars=min_chars)))
+    # Only texts that lose lines are cut into lines again.
+    cut = keyed.join(gone, "k", "left").withColumn("touched", F.when(F.size("gone") > 0, F.col("t")))
+    cut = with_lines(cut, "touched").drop("touched").withColumn("runs", F.expr(_RUNS.format(min_chars=min_chars)))
     names = {key: F.col("k"), text: F.when(F.size("runs") > 0, F.expr(_LEFT)).otherwise(F.col("t")),
              "removed_chunks": F.when(F.size("runs") > 0, F.size("runs")).otherwise(0)}
     names |= {c: F.col(f"rest{i}") for i, c in enumerate(rest)}
