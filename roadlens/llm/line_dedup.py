@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import read_table
-from roadlens.session import materialize, run_dir
+from roadlens.session import run_dir
 
 #: A line ends after a line break, or after a sentence's last mark and its space.
 LINE_ENDS = ("\n", ". ", "! ", "? ")
@@ -74,27 +74,31 @@ def _join_by_hash(places: DataFrame, hashes: DataFrame, hot: DataFrame) -> DataF
     spread = places.join(hot, "hash", "left").withColumn(
         "task", F.when(F.col("hot"), F.floor(F.rand() * HOT_TASKS)).otherwise(0).cast("int")).drop("hot")
     tasks = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(HOT_TASKS - 1))).otherwise(F.array(F.lit(0)))
-    return spread.join(hashes.join(hot, "hash", "left").withColumn("task", F.explode(tasks)).drop("hot"),
-                       ["hash", "task"]).drop("task")
+    # With one row per hash, a task can look them up and needs no sorting.
+    few = hashes.join(hot, "hash", "left").withColumn("task", F.explode(tasks)).drop("hot").hint("shuffle_hash")
+    return spread.join(few, ["hash", "task"]).drop("task")
+
+
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written and read again: small on disk, and safe if an executor is lost."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
     """Numbers of the lines (``gone``) of each text ``t`` with key ``k`` that stand elsewhere
     before, in the same surroundings."""
-    spark = texts.sparkSession
-    with_lines(texts, "t").select("k", F.expr(_HASHES).alias("hashes")).withColumn(
-        "boundaries", F.expr(_BOUNDARIES)).write.parquet(f"{folder}/lines")
-    hashes = spark.read.parquet(f"{folder}/lines")
+    hashes = _saved(with_lines(texts, "t").select("k", F.expr(_HASHES).alias("hashes")).withColumn(
+        "boundaries", F.expr(_BOUNDARIES)), f"{folder}/hashes")
     boundaries = hashes.select("k", "hashes", F.explode("boundaries").alias("no")).select(
         "k", "no", F.expr("xxhash64(hashes[no], get(hashes, no + 1))").alias("hash"))
-    boundaries.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(f"{folder}/repeated")
-    repeated = spark.read.parquet(f"{folder}/repeated")
+    repeated = _saved(boundaries.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{folder}/repeated")
     total = repeated.agg(F.sum("n")).first()[0] or 0
     hot = repeated.where(F.col("n") > total * HOT_SHARE).select("hash")
     found = _join_by_hash(boundaries, repeated.select("hash"), hot).groupBy("k").agg(
         F.collect_set(F.struct("no", "hash")).alias("found"))
 
-    chunks = materialize(hashes.join(found, "k").select("k", F.inline(F.expr(_CHUNKS))))
+    chunks = _saved(hashes.join(found, "k").select("k", F.inline(F.expr(_CHUNKS))), f"{folder}/chunks")
     first = chunks.groupBy("hash").agg(F.min_by(F.struct("k", "no", "before", "chunk"), F.struct("k", "no")).alias("first"))
     pairs = _join_by_hash(chunks, first, hot).where("(k, no) != (first.k, first.no)").select(
         "k", F.col("first.k").alias("first_k"), (F.col("first.no") - F.col("no")).alias("shift"),
@@ -104,12 +108,12 @@ def _repeated_lines(texts: DataFrame, folder: str) -> DataFrame:
     passages = pairs.where("start < end").repartition("k").groupBy("k", "first_k", "shift").agg(
         F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(start, end - 1)")))).alias("lines"))
     # Each line that goes is put down to its earliest place, and there it stays.
-    lines = materialize(passages.select("k", "first_k", "shift", F.explode("lines").alias("line")).groupBy(
-        "k", "line").agg(F.min(F.struct(F.col("first_k").alias("k"), (F.col("line") + F.col("shift")).alias("line"))).alias("source")))
-    sources = materialize(lines.select("source").distinct().select("source.k", "source.line", "source"))
-    different = materialize(_different_lines(texts, lines.unionByName(sources)))
-    if not different.isEmpty():
-        lines = lines.join(different, "source", "left_anti")
+    lines = _saved(passages.select("k", "first_k", "shift", F.explode("lines").alias("line")).groupBy(
+        "k", "line").agg(F.min(F.struct(F.col("first_k").alias("k"), (F.col("line") + F.col("shift")).alias("line"))).alias("source")), f"{folder}/lines")
+    sources = lines.select("source").distinct().select("source.k", "source.line", "source")
+    # One in four thousand million compared lines has the hash of another, so few are different.
+    different = F.broadcast(_different_lines(texts, lines.unionByName(sources)))
+    lines = lines.join(different, "source", "left_anti")
     kept = sources.groupBy("k").agg(F.collect_list("line").alias("kept"))
     return lines.groupBy("k").agg(F.collect_list("line").alias("gone")).join(kept, "k", "left").select(
         "k", F.array_sort(F.array_except("gone", F.coalesce("kept", F.array().cast("array<int>")))).alias("gone"))
