@@ -23,7 +23,6 @@ from roadlens.llm.common import read_table, python_ready
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _BUCKETS, _SIZE = 1 << 16, 16
-MAX_LANGUAGES = 1000  # that a model learns, the most frequent ones
 _SPACE = 32
 
 
@@ -31,7 +30,7 @@ def subwords(text: str) -> np.ndarray:
     """Hashed groups of 1 to 4 neighbouring letters, word ends included; empty if the
     text has no letters."""
     plain = _NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not plain:
+    if not any(map(str.isalpha, plain)):  # some signs, such as ½, count as word characters
         return np.zeros(0, np.uint32)
     code = np.frombuffer(f" {plain} ".encode("utf-32-le", "replace"), np.uint32)
     space = code == _SPACE
@@ -106,19 +105,22 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.
 
 
 def fit(labelled: DataFrame, key: str, text: str = "text", lang: str = "lang",
-        per_language: int = 1000, max_chars: int = 20_000) -> LanguageModel:
+        per_language: int = 1000, max_chars: int = 20_000, max_rows: int = 50_000) -> LanguageModel:
     """Train on about ``per_language`` rows of each language, chosen by a hash of ``key``.
 
-    Rows without text or language, and texts of over ``max_chars`` characters, are not
+    All languages are learned. If they have more than ``max_rows`` rows together, each gets
+    an equal, smaller number. Rows without text or language, and texts of over ``max_chars`` characters, are not
     sampled. Without any labelled row, the model knows no language.
     """
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
                              F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+    counts = usable.groupBy("lang").count().collect()  # the model's outputs
+    rows = min(per_language, max(max_rows // max(len(counts), 1), 1))
+    shares = labelled.sparkSession.createDataFrame([(r.lang, rows / r["count"]) for r in counts], "lang string, share double")
     part = F.pmod(F.xxhash64(F.col("key").cast("string")), F.lit(1 << 20)) / float(1 << 20)
-    sample = (usable.where(F.length("text") <= max_chars).join(F.broadcast(counts), "lang")
-              .where(part * F.col("count") < per_language)
+    sample = (usable.where(F.length("text") <= max_chars).join(F.broadcast(shares), "lang")
+              .where(part < F.col("share"))
               .select("key", "text", "lang").collect())
     sample.sort(key=lambda r: (str(r.key), r.text))
     return train([r.text for r in sample], [r.lang for r in sample])

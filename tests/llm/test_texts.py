@@ -203,3 +203,15 @@ def test_odd_rows_have_defined_results(odd_documents):
         assert source_mix.plan_mix(rows, [5.0, 2.0, 1.0]).count() == n
         groups = {r.doc_id: r.component_id for r in simhash.near_duplicates(rows).collect()}
         assert groups == ({0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7} if n else {})
+
+
+@pytest.mark.parametrize("text", [None, "", "½ ² ① 12", "_ 3", "\n"])
+def test_texts_without_letters_have_no_language(text):
+    assert language_id.train(["ein Wort", "one word"], ["de", "en"]).predict(text) == ("und", 0.0)
+
+
+def test_rare_languages_are_learned_within_the_row_limit(spark):
+    # Made-up languages: each has a letter of its own.
+    rows = [(i, chr(97 + i % 20) * 5, f"l{i % 20}") for i in range(2000)] + [(9999, "zzzz zz", "rare")]
+    model = language_id.fit(spark.createDataFrame(rows, "id int, text string, lang string"), "id", max_rows=210)
+    assert len(model.languages) == 21 and model.predict("zzzz")[0] == "rare"
