@@ -314,6 +314,11 @@ WITH {_DECODED}
 SELECT * FROM d
 """
 
+DECODED_TEXTS_SQL = f"""
+WITH {_DECODED}
+SELECT * FROM t
+"""
+
 # A record at instant t lies in the window starting at 8 * floor(t / 8) s and,
 # when t mod 8 < 2 s, also in the one before.
 _WINDOWED = f"""{_DECODED},

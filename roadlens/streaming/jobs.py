@@ -10,6 +10,7 @@ restarts where it committed.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ DISTINCT_TABLE = "Distinct_segments_of_congestion_level"
 APPROX_TABLE = "Approx_segments_of_congestion_level"
 STATE_TABLE = "Latest_segment_state"
 ALERTS_TABLE = "Slowdown_alerts"
+ARCHIVE_TABLE = "Traffic_archive"
 
 
 @dataclass
@@ -117,6 +119,14 @@ def start_slowdown_alerts(records: DataFrame, usual: DataFrame, spec: StreamSpec
     return _start(alerts, spec, "append", spec.tables.append(ALERTS_TABLE))
 
 
+def start_archive_refresh(records: DataFrame, spec: StreamSpec) -> StreamingQuery:
+    """Add the topic's readings to the archive, by local day and each once, however late they
+    come or however often they are sent."""
+    run = hashlib.sha256(spec.checkpoint.encode()).hexdigest()[:12]
+    return _start(archive.topic_readings(records), spec, "append", lambda batch, batch_id: spec.tables.append_new(
+        ARCHIVE_TABLE, "local_date", run)(archive.archive_rows(batch), batch_id))
+
+
 def start_forward_topic(records: DataFrame, checkpoint: str, sink: dict,
                         trigger: dict | None = None) -> StreamingQuery:
     """Forward key and value of every record unchanged.

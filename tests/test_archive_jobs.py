@@ -12,7 +12,7 @@ import pytest
 
 from oracle_compare import duck
 from region_brute_force import regions_of
-from roadlens.plans import archive, crash_places
+from roadlens.plans import archive, crash_places, forecast
 from roadlens.plans.oracle import CLEANED_CRASHES, congestion_level_sql, lenient_int_sql
 from roadlens.schemas import TOPIC_SCHEMA
 from roadlens.sources import topic
@@ -136,3 +136,42 @@ def test_corridors_reach_every_near_crash(spark):
                 near.append(k)
         s = got[f"s{i}"]
         assert (s.crashes, s.fatal_crashes, s.crashes_per_mile) == (len(near), sum(k % 2 for k in near), len(near) / 0.5), i
+
+
+def test_forecasts_beat_the_segment_mean(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    rows = forecast.speed_forecast_job(spark, folder).collect()
+    con = duck(folder)
+    speed = lenient_int_sql("_traffic")
+    means = dict(con.sql(f"SELECT segmentid, avg({speed}) FROM (SELECT DISTINCT * FROM traffic_history) WHERE {speed} >= 0 AND "
+                         "observed_at <= (SELECT max(observed_at) - INTERVAL 24 HOUR FROM traffic_history) GROUP BY 1").fetchall())
+    want = con.sql(f"SELECT count(DISTINCT reading_id) FROM traffic_history WHERE {speed} >= 0 AND observed_at > "
+                   "(SELECT max(observed_at) - INTERVAL 24 HOUR FROM traffic_history)").fetchall()[0][0]
+    assert len(rows) == want == len({r.reading_id for r in rows}) and min(r.forecast for r in rows) >= 0
+    error = sum(abs(r.speed - r.forecast) for r in rows)
+    assert error <= 0.95 * sum(abs(r.speed - means[r.segmentid]) for r in rows)
+
+
+def test_new_segments_get_the_city_forecast(spark):
+    day = dt.datetime(2026, 1, 1, 18)
+    rows = [(i, day, "s", str(speed), None, None) for i, speed in enumerate((10, 20, 30))] + [
+        (9, day + dt.timedelta(hours=25), "new", "7", None, None)]
+    history = spark.createDataFrame(rows, "reading_id long, observed_at timestamp, segmentid string, _traffic string, "
+                                          "start_lon string, _lif_lat string")
+    assert [(r.segmentid, r.speed, r.forecast) for r in forecast.last_day_check(history).collect()] == [("new", 7, 20.0)]
+    ahead = forecast.next_day(history).where("segmentid = 'new'").orderBy("from_time").collect()
+    assert len(ahead) == 24 and ahead[0].from_time == dt.datetime(2026, 1, 2, 20)
+    assert forecast.last_day_check(history.limit(0)).count() == 0
+
+
+def test_archive_is_the_same_after_another_run(spark, tmp_path):
+    tables = BatchTables(FolderTables(str(tmp_path / "tables")))
+    _messages(spark, str(tmp_path / "topic"), [(0, 1, "s", "19"), (1, 1, "s", "19"), (2, 1, "s", None), (3, 1, None, "1")])
+    for checkpoint, late in (("a", []), ("a", [(4, 0, "t", "5")]), ("b", [])):
+        if late:
+            _messages(spark, str(tmp_path / "topic"), late)
+        records = topic.recorded_topic(spark, str(tmp_path / "topic"), streaming=True)
+        J.run_to_end(J.start_archive_refresh(records, J.StreamSpec(tables, str(tmp_path / checkpoint))))
+    got = spark.read.parquet(tables.store.path(J.ARCHIVE_TABLE)).collect()
+    assert sorted((r.segmentid, r._traffic or "", str(r.local_date)) for r in got) == [
+        ("s", "", "2026-01-01"), ("s", "19", "2026-01-01"), ("t", "5", "2026-01-01")]
