@@ -76,6 +76,11 @@ def feed_instant(c, zone: str = FEED_ZONE) -> Column:
     return F.to_utc_timestamp(feed_wall_time(c), zone)
 
 
+def local_hour(instant, zone: str = FEED_ZONE) -> Column:
+    """Wall-clock hour of an instant in the city (needs a UTC session)."""
+    return F.hour(F.from_utc_timestamp(_col(instant), zone))
+
+
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in seconds, as a double."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from roadlens import session
 from roadlens.functions import bands
-from roadlens.functions.casts import lenient_double, lenient_int
+from roadlens.functions.casts import lenient_double, lenient_int, local_hour
 from roadlens.functions.json_fields import select_object_fields
 from roadlens.operators import spatial
 from roadlens.operators.spatial import RegionCover
 from roadlens.operators.prefix import prior_max
-from roadlens.plans.oracle import congestion_level_sql, lenient_int_sql
+from roadlens.plans.oracle import congestion_level_sql, lenient_int_sql, local_hour_sql
 from roadlens.schemas import SEGMENT_DOUBLE_FIELDS, SEGMENT_FIELDS, SEGMENT_TEXT_FIELDS
 from roadlens.sources import tables, topic
 
@@ -172,7 +172,7 @@ def segment_regions(decoded: DataFrame, regions: RegionCover) -> DataFrame:
 
 
 def segment_speed_profile(decoded: DataFrame) -> DataFrame:
-    """Per road segment and hour of day of the record time: readings with a
+    """Per road segment and local hour of day of the record time: readings with a
     speed, and their mean, sample standard deviation, minimum and maximum.
 
     Copies of one (partition, offset) are one record. They are removed after
@@ -183,7 +183,7 @@ def segment_speed_profile(decoded: DataFrame) -> DataFrame:
     """
     readings = (decoded.where(F.col("segmentid").isNotNull() & (F.col("traffic") >= 0))
                 .select("partition", "offset", "segmentid",
-                        F.hour(TIME_COLUMN).alias("hour_of_day"), "traffic")
+                        local_hour(TIME_COLUMN).alias("hour_of_day"), "traffic")
                 .dropDuplicates(["partition", "offset"]))
     return readings.groupBy("segmentid", "hour_of_day").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -360,7 +360,7 @@ FROM r WHERE rn = 1
 SEGMENT_SPEED_PROFILE_SQL = f"""
 WITH {_DECODED},
 u AS (SELECT DISTINCT ON ("partition", "offset") * FROM d)
-SELECT segmentid, CAST(hour("timestamp") AS INTEGER) AS hour_of_day, count(*) AS readings,
+SELECT segmentid, {local_hour_sql('"timestamp"')} AS hour_of_day, count(*) AS readings,
        avg(traffic) AS mean_speed, stddev_samp(traffic) AS speed_stddev,
        min(traffic) AS min_speed, max(traffic) AS max_speed
 FROM u WHERE segmentid IS NOT NULL AND traffic >= 0 GROUP BY 1, 2

@@ -98,13 +98,11 @@ def top_vehicle_makes(cleaned_crashes: DataFrame, cleaned_people: DataFrame,
         CRASH_KEY, (F.col("crash_rows") * F.col("people")).alias("weight"))
     makes = (cleaned_vehicles.where(F.col("make") != "UNKNOWN")
              .groupBy(CRASH_KEY, "make").agg(F.count(F.lit(1)).alias("vehicles")))
-    per_make = (makes.join(weights, CRASH_KEY)
-                .groupBy("make").agg(F.sum(F.col("vehicles") * F.col("weight"))
-                                     .alias("total_crash_make")))
-    with_total = per_make.withColumn(
-        "total", F.sum("total_crash_make").over(Window.partitionBy()))
-    shares = with_total.withColumn("frequency", reshape.share("total_crash_make", "total"))
-    top = ranking.top_k_with_ties(shares, [F.col("total_crash_make").desc()], max_rank)
+    per_make = session.materialize(makes.join(weights, CRASH_KEY).groupBy("make").agg(
+        F.sum(F.col("vehicles") * F.col("weight")).alias("total_crash_make")))
+    total = per_make.agg(F.sum("total_crash_make")).first()[0]
+    top = ranking.top_k_over_all(per_make, "total_crash_make", max_rank).withColumn(
+        "frequency", reshape.share("total_crash_make", F.lit(total)))
     return top.select("make", "frequency", "rank", "total_crash_make")
 
 
@@ -248,13 +246,11 @@ def make_frequency_profile(vehicles: DataFrame, broadcast_limit: int = 100_000)
     splits a make holding a large share of rows.
     """
     per_make = vehicles.groupBy("make").agg(F.count(F.lit(1)).alias("make_count"))
-    w = Window.partitionBy()
-    stats = session.materialize(
-        per_make.withColumn("total", F.sum("make_count").over(w))
-        .withColumn("frequency", reshape.share("make_count", "total"))
-        .withColumn("freq_rank", F.dense_rank().over(w.orderBy("make_count")))
-        .withColumnRenamed("make", "_make"))
-    if stats.count() <= broadcast_limit:
+    per_make = session.materialize(per_make.withColumnRenamed("make", "_make"))
+    total = per_make.agg(F.coalesce(F.sum("make_count"), F.lit(0))).first()[0]
+    stats = ranking.dense_rank_over_all(per_make, "make_count", "freq_rank").withColumn(
+        "total", F.lit(total).cast("long")).withColumn("frequency", reshape.share("make_count", "total"))
+    if per_make.count() <= broadcast_limit:
         stats = F.broadcast(stats)
     joined = vehicles.select("crash_unit_id", "make").join(
         stats, F.col("make").eqNullSafe(F.col("_make")))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import session
-from roadlens.plans.archive import archived_readings, history_table, local_hour
+from roadlens.functions.casts import local_hour
+from roadlens.plans.archive import archived_readings, history_table
 from roadlens.sources.sinks import FolderTables
 
 FORECAST_TABLE = "Speed_forecast"

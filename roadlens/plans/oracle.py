@@ -8,6 +8,7 @@ normalisation, the null budget, lenient integers and dates.
 
 from __future__ import annotations
 
+from roadlens.functions.casts import FEED_ZONE
 from roadlens.schemas import CASE_NUMBER, CRASH_COLUMNS, PEOPLE_KEPT
 
 
@@ -19,6 +20,11 @@ def lenient_int_sql(x: str) -> str:
             f"ELSE regexp_extract({t}, '^[+-]?[0-9]*', 0) END AS INTEGER) END)")
 
 
+def local_hour_sql(instant: str) -> str:
+    """Wall-clock hour of an instant in the city."""
+    return f"CAST(hour(timezone('{FEED_ZONE}', {instant})) AS INTEGER)"
+
+
 def crash_year_sql(x: str) -> str:
     return f"CAST(year(try_strptime({x}, '%m/%d/%Y %I:%M:%S %p')) AS INTEGER)"
 

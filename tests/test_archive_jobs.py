@@ -13,7 +13,7 @@ import pytest
 from oracle_compare import duck
 from region_brute_force import regions_of
 from roadlens.plans import archive, crash_places, forecast
-from roadlens.plans.oracle import CLEANED_CRASHES, congestion_level_sql, lenient_int_sql
+from roadlens.plans.oracle import CLEANED_CRASHES, congestion_level_sql, lenient_int_sql, local_hour_sql
 from roadlens.schemas import TOPIC_SCHEMA
 from roadlens.sources import topic
 from roadlens.sources.sinks import FolderTables
@@ -23,7 +23,7 @@ from roadlens.streaming.sinks import BatchTables
 
 def _shares(con, regions):
     level = congestion_level_sql(lenient_int_sql("_traffic"))
-    rows = con.sql(f"SELECT DISTINCT ON (reading_id) {archive.local_hour_sql('observed_at')}, {level}, "
+    rows = con.sql(f"SELECT DISTINCT ON (reading_id) {local_hour_sql('observed_at')}, {level}, "
                    "TRY_CAST(start_lon AS DOUBLE), TRY_CAST(_lif_lat AS DOUBLE) FROM traffic_history").fetchall()
     at, found = {}, defaultdict(lambda: [0, 0])
     for hour, level, lon, lat in rows:
