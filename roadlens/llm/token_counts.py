@@ -8,11 +8,12 @@ there; each transition carries the change in the count. The split into words is
 of the same transducer: a state also says which kind of run is open and what of it
 still depends on the next character (a last space, an apostrophe).
 
-Transitions are compiled when a text first needs them. The texts of an Arrow batch are
-one stream of characters, cut into chunks that all advance together, one array lookup
-a character. A chunk's state map becomes constant at its first white space after
-another character, or at its first text boundary. A prefix scan over these maps gives
-each chunk its entry state, with which its head is then counted.
+Transitions are compiled when a text first needs them, and kept in a hash table of fixed
+size. The texts of an Arrow batch are one stream of characters, cut into chunks that all
+advance together. A chunk's state map becomes constant at its first text boundary, or where
+a run of letters, numbers, signs or white space ends. The map of a chunk without such a
+place is worked out for the states that it can be entered with. A parallel prefix scan
+composes the maps, which gives each chunk its entry state, with which its head is counted.
 """
 
 from __future__ import annotations
@@ -32,9 +33,12 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.common import byte_alphabet, read_table, python_ready
 
-CHUNK_CHARS = 512
-MAX_STATES = 250_000  # the compiled part is dropped and built anew beyond it
-_RESET, _SPECIAL = 0, 1  # symbols for a text boundary and for a special token
+CHUNK_CHARS = 256
+BLOCK_CHUNKS = 2048  # chunks that advance together
+MAX_STATES = 200_000  # the compiled part is dropped and built anew beyond it
+MAX_BYTE_STEPS = 200_000  # the same for the steps inside words
+_SLOT_BITS = 22  # of the table of transitions; at most half of it is filled
+_RESET, _SPECIAL = 0x110000, 0x110001  # symbols for a text boundary and for a special token
 _PUT = 128  # count changes are stored with this offset
 
 _LETTER, _NUMBER, _OTHER, _SPACE = "L", "N", "O", "W"
@@ -130,14 +134,33 @@ class TokenCounter:
     def __init__(self, ranks: PairRanks):
         self.ranks = ranks
         self.special = regex.compile("|".join(map(regex.escape, ranks.special)) or r"(?!)")
+        self.kinds = np.zeros(_SPECIAL + 1, np.uint8)  # by symbol, 0 until it is needed
+        self.kinds[_RESET:] = ord("S")
         self._clear()
 
     def _clear(self) -> None:
         self.bytes = ByteTransducer(self.ranks)
         self.states, self.ids = [_START], {_START: 0}
-        self.chars = ["", ""]
-        self.symbol = np.full(0x110000, -1, np.int32)
-        self.table = np.full((1024, 128), -1, np.int32)
+        self.filled = 0
+        self.keys = np.full(1 << _SLOT_BITS, -1, np.int64)
+        self.values = np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def _make_room(self, state: int) -> int:
+        """Drop what is compiled if it has grown too large; return the number that
+        ``state`` has afterwards."""
+        if len(self.bytes.next) > MAX_BYTE_STEPS:
+            self.bytes = ByteTransducer(self.ranks)
+        if len(self.states) <= MAX_STATES and self.filled <= 1 << _SLOT_BITS - 2:
+            return state
+        kept = self.states[state]
+        self._clear()
+        return self._number(kept)
+
+    def _number(self, state: tuple) -> int:
+        if state not in self.ids:
+            self.ids[state] = len(self.states)
+            self.states.append(state)
+        return self.ids[state]
 
     def _begin(self, char: str, lead: str = "") -> tuple[tuple, int]:
         """Open a run with ``char``, after ``lead``: a space that belongs to it."""
@@ -178,97 +201,132 @@ class TokenCounter:
             return (kind, inner, ""), count
         return self._begin(char)
 
-    def _compile(self, state: int, symbol: int) -> None:
-        if symbol <= _SPECIAL:
+    def _compile(self, state: int, symbol: int) -> int:
+        if symbol >= _RESET:
             after, change = _START, int(symbol == _SPECIAL)
         else:
-            after, change = self._step(self.states[state], self.chars[symbol])
-        if after not in self.ids:
-            self.ids[after] = len(self.states)
-            self.states.append(after)
-            if len(self.states) > len(self.table):
-                self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
-        self.table[state, symbol] = self.ids[after] << 8 | change + _PUT
-
-    def _symbols(self, codes: np.ndarray) -> np.ndarray:
-        found = self.symbol[codes]
-        if (found < 0).any():
-            for code in np.unique(codes[found < 0]):
-                self.symbol[code] = len(self.chars)
-                self.chars.append(chr(code))
-            if len(self.chars) > self.table.shape[1]:
-                wider = np.full((len(self.table), 2 * len(self.chars)), -1, np.int32)
-                wider[:, :self.table.shape[1]] = self.table
-                self.table = wider
-            found = self.symbol[codes]
-        return found
+            after, change = self._step(self.states[state], chr(symbol))
+        return self._number(after) << 8 | change + _PUT
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is in the table, or the free place where it belongs."""
+        slots = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                 >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        held = self.keys[slots]
+        taken = np.flatnonzero((held != keys) & (held >= 0))
+        while taken.size:
+            slots[taken] = slots[taken] + 1 & (1 << _SLOT_BITS) - 1
+            held = self.keys[slots[taken]]
+            taken = taken[(held != keys[taken]) & (held >= 0)]
+        return slots
+
+    def _transitions(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        keys = states << 21 | symbols
+        slots = self._slots(keys)
+        missing = np.unique(keys[self.keys[slots] != keys])
+        if missing.size:
+            values = np.array([self._compile(int(key) >> 21, int(key) & (1 << 21) - 1)
+                               for key in missing], np.int32)
+            self.filled += len(missing)
+            while missing.size:  # keys that want the same place get it one after another
+                free, first = np.unique(self._slots(missing), return_index=True)
+                self.keys[free], self.values[free] = missing[first], values[first]
+                missing, values = np.delete(missing, first), np.delete(values, first)
+            slots = self._slots(keys)
+        return self.values[slots]
 
     def _run(self, state: np.ndarray, symbols: np.ndarray, first: np.ndarray,
-             end: np.ndarray, changes: np.ndarray) -> np.ndarray:
+             end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Advance each chunk (a row of ``symbols``) from its ``first`` column to its
-        ``end``, all together; write the changes and return the exit states."""
-        state = state.copy()
-        for j in range(int(first.min(initial=0)), int(end.max(initial=0))):
+        ``end``, all together; return the exit states and the changes in the count."""
+        state, changes = state.astype(np.int64), np.zeros(symbols.shape, np.int16)
+        for j in range(int(first.min(initial=CHUNK_CHARS)), int(end.max(initial=0))):
             on = np.flatnonzero((first <= j) & (j < end))
-            if not len(on):
-                continue
-            s, x = (state, symbols[:, j]) if len(on) == len(state) else (state[on], symbols[on, j])
-            packed = self.table[s, x]
-            while (missing := np.flatnonzero(packed < 0)).size:
-                for k in missing:
-                    if self.table[s[k], x[k]] < 0:
-                        self._compile(int(s[k]), int(x[k]))
-                packed = self.table[s, x]
+            packed = self._transitions(state[on], symbols[on, j])
             state[on] = packed >> 8
             changes[on, j] = (packed & 255) - _PUT
-        return state
+        return state, changes
+
+    def _constant(self, stream: np.ndarray) -> np.ndarray:
+        """Whether the state after each symbol is the same from any state before it."""
+        for code in np.unique(stream[self.kinds[stream] == 0]):
+            self.kinds[code] = ord(_kind(chr(code)))
+        kinds, space = self.kinds[stream], ord(_SPACE)
+        # An apostrophe may belong to the letters after it, a space to any character.
+        ends = (kinds[1:] != kinds[:-1]) & (kinds[:-1] != space) & (
+            (stream[:-1] != ord("'")) | (kinds[1:] == space))
+        return (stream >= _RESET) | np.concatenate([[False], ends])
+
+    def _entry_states(self, entry: int, symbols: np.ndarray, known: np.ndarray,
+                      leave: np.ndarray) -> np.ndarray:
+        """The state in which each chunk is entered, the first one in ``entry``.
+
+        ``leave`` has the exit states of chunks with a constant map (``known``). The
+        others are run from a guess, then from the states in which the chunks before them
+        were left, until no new ones turn up. Then each map is complete: it leads from
+        positions among a chunk's entry states to positions among the next one's.
+        """
+        chunks = np.arange(len(symbols))
+        entries = np.concatenate([[entry], np.where(known, leave, 0)[:-1]])[:, None]
+        maps = np.zeros((len(symbols), 1), np.int64)
+        rows = chunks[~known]
+        column = np.zeros(len(rows), np.int64)
+        while len(rows):
+            full = np.full(len(rows), CHUNK_CHARS)
+            left, _ = self._run(entries[rows, column], symbols[rows], 0 * full, full)
+            inner = rows + 1 < len(symbols)
+            rows, column, left = rows[inner], column[inner], left[inner]
+            same = entries[rows + 1] == left[:, None]
+            new = ~same.any(axis=1)
+            count = (entries[rows + 1] >= 0).sum(axis=1)
+            if new.any() and count[new].max() == entries.shape[1]:
+                entries = np.pad(entries, ((0, 0), (0, 1)), constant_values=-1)
+                maps = np.pad(maps, ((0, 0), (0, 1)))
+            maps[rows, column] = np.where(new, count, same.argmax(axis=1))
+            entries[rows[new] + 1, count[new]] = left[new]
+            # A chunk with a constant map needs no run from its new entry state.
+            go = new & ~known[np.minimum(rows + 1, len(symbols) - 1)]
+            rows, column = rows[go] + 1, count[go]
+        distance = 1
+        while distance < len(symbols) and maps.any():
+            maps[distance:] = np.take_along_axis(maps[distance:], maps[:-distance], axis=1)
+            distance *= 2
+        return entries[chunks, np.concatenate([[0], maps[:-1, 0]])]
+
+    def _count_block(self, entry: int, symbols: np.ndarray,
+                     constant: np.ndarray) -> tuple[int, np.ndarray]:
+        """The exit state of a block of chunks, and the change in the count at each symbol."""
+        known = constant.any(axis=1)
+        head = np.where(known, constant.argmax(axis=1), CHUNK_CHARS)
+        end = np.full(len(symbols), CHUNK_CHARS)
+        # After white space, a constant place would differ; any other state will do.
+        leave, changes = self._run(0 * end, symbols, head, end)
+        entries = self._entry_states(entry, symbols, known, leave)
+        inside, heads = self._run(entries, symbols, 0 * end, head)
+        return int(leave[-1] if known[-1] else inside[-1]), changes + heads
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text."""
         if not texts:
             return np.zeros(0, np.int64)
-        if len(self.states) > MAX_STATES or len(self.chars) > 4096:
-            self._clear()
         parts, starts, at = [], [], 0
         for text in texts:
             starts.append(at)
             for i, piece in enumerate(self.special.split(text)):
                 part = np.empty(len(piece) + 1, np.int32)
                 part[0] = _SPECIAL if i else _RESET
-                part[1:] = self._symbols(np.frombuffer(
-                    piece.encode("utf-32-le", "replace"), np.uint32))
+                part[1:] = np.frombuffer(piece.encode("utf-32-le", "replace"), np.uint32)
                 parts.append(part)
                 at += len(part)
-        stream = np.concatenate(parts)
-        chunks = -(-len(stream) // CHUNK_CHARS)
-        padded = np.full(chunks * CHUNK_CHARS, _RESET, np.int32)
-        padded[:len(stream)] = stream
-        blank = np.array([c == "" or _kind(c) == _SPACE for c in self.chars])[padded]
-        constant = (padded <= _SPECIAL) | blank & ~np.concatenate([[True], blank[:-1]])
-        symbols = np.ascontiguousarray(padded.reshape(chunks, CHUNK_CHARS))
-        constant = constant.reshape(symbols.shape)
-        known = constant.any(axis=1)
-        head = np.where(known, constant.argmax(axis=1), CHUNK_CHARS)
-        changes = np.zeros(symbols.shape, np.int16)
-        # From its first constant place on, a chunk is counted from any state that
-        # is not white space; its exit state is then that of the true entry state.
-        leave = self._run(np.zeros(chunks, np.int64), symbols, head,
-                          np.full(chunks, CHUNK_CHARS), changes)
-        # Scan: each chunk enters with the exit state of the one before it; runs of
-        # chunks without a constant place pass the state on one after another.
-        run = np.arange(chunks) - np.maximum.accumulate(np.where(known, np.arange(chunks), 0))
-        for depth in range(1, int(run.max()) + 1):
-            rows = np.flatnonzero(run == depth)
-            leave[rows] = self._advance(leave[rows - 1], rows, symbols, head, changes)
-        rows = np.flatnonzero(known & (head > 0))
-        self._advance(leave[rows - 1], rows, symbols, head, changes)
-        return np.add.reduceat(changes.reshape(-1)[:len(stream)].astype(np.int64), starts)
-
-    def _advance(self, state, rows, symbols, head, changes) -> np.ndarray:
-        own = np.zeros((len(rows), CHUNK_CHARS), np.int16)
-        after = self._run(state, symbols[rows], np.zeros(len(rows), np.int64), head[rows], own)
-        changes[rows] += own
-        return after
+        stream = np.full(-(-at // CHUNK_CHARS) * CHUNK_CHARS, _RESET, np.int32)
+        np.concatenate(parts, out=stream[:at])
+        constant = self._constant(stream).reshape(-1, CHUNK_CHARS)
+        symbols, changes, state = stream.reshape(-1, CHUNK_CHARS), [], 0
+        for block in range(0, len(symbols), BLOCK_CHUNKS):
+            rows = slice(block, block + BLOCK_CHUNKS)
+            state, change = self._count_block(self._make_room(state), symbols[rows], constant[rows])
+            changes.append(change)
+        return np.add.reduceat(np.concatenate(changes).reshape(-1)[:at], starts, dtype=np.int64)
 
 
 _COUNTERS: dict[str, TokenCounter] = {}  # of this Python worker, by the file's digest

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -31,14 +32,35 @@ def test_token_counts_equal_the_library(spark):
     assert got == dict(enumerate(want)) | {-1: 0}
 
 
-def test_a_small_memory_of_states_gives_the_same_counts(monkeypatch):
+def _counter_and_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
-        counter = token_counts.TokenCounter(token_counts.PairRanks(json.load(file)))
-    texts = _texts(60)
-    first = counter.count(texts)
-    monkeypatch.setattr(token_counts, "MAX_STATES", 10)
-    assert (counter.count(texts) == first).all()
+        return token_counts.TokenCounter(token_counts.PairRanks(json.load(file))), Tokenizer.from_file(path)
+
+
+@pytest.mark.parametrize("limits", [{"MAX_STATES": 10, "MAX_BYTE_STEPS": 10}, {"BLOCK_CHUNKS": 3}, {}])
+def test_counts_don_t_depend_on_chunks_and_memory(monkeypatch, limits):
+    """Short chunks, most of them inside runs, whose state maps must be composed."""
+    for name, value in {"CHUNK_CHARS": 4, **limits}.items():
+        monkeypatch.setattr(token_counts, name, value)
+    counter, library = _counter_and_library()
+    runs = ["a" * 901, "-" * 700, " " * 500 + "x", "\n" * 333, "'" * 400, "ab" * 450, "don't" * 99, "日本語中文" * 80,
+            "internationalisation" * 30, "", "0123456789" * 50]
+    texts = [*_texts(200), *runs, *reversed(runs)]
+    want = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert counter.count(texts).tolist() == want
+
+
+def test_many_different_characters_need_little_memory():
+    counter, library = _counter_and_library()
+    counter.count(_texts(2000))
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 4000)))
+    tracemalloc.start()
+    count = counter.count([text])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == len(library.encode(text, add_special_tokens=False).ids)
+    assert peak < 50e6
 
 
 def test_ids_and_decoded_texts_equal_the_library(spark):
