@@ -225,9 +225,9 @@ def repeat_involvement(cleaned_crashes: DataFrame, cleaned_people: DataFrame) ->
     persons = (cleaned_people.select("person_id", CRASH_KEY, lenient_int("age").alias("age"))
                .where(F.col("age") > 0)
                .select("person_id", CRASH_KEY, bands.age_band("age").alias("age_range")))
-    pairs = (persons.join(_crash_rows_per_key(cleaned_crashes), CRASH_KEY)
-             .groupBy("person_id", "age_range")
-             .agg(F.sum("crash_rows").alias("num_accidents")))
+    pairs = session.materialize(persons.join(_crash_rows_per_key(cleaned_crashes), CRASH_KEY)
+                                .groupBy("person_id", "age_range")
+                                .agg(F.sum("crash_rows").alias("num_accidents")))
     # One row per age band: bounded by the band table, safe to broadcast.
     band_means = (pairs.groupBy("age_range")
                   .agg(F.avg("num_accidents").alias("avg_num_accidents"))
@@ -387,13 +387,13 @@ def crashes_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
 def top_vehicle_makes_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
     return _served(spark, "top_vehicle_makes", top_vehicle_makes(
-        ex.cleaned_crashes, ex.cleaned_people, ex.cleaned_vehicles))
+        ex.cleaned_crashes, ex.unmatched_people, ex.unmatched_vehicles))
 
 
 def drivers_by_period_and_age_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
     return _served(spark, "drivers_by_period_and_age",
-                   drivers_by_period_and_age(ex.cleaned_crashes, ex.cleaned_people))
+                   drivers_by_period_and_age(ex.cleaned_crashes, ex.unmatched_people))
 
 
 def crashes_by_month_and_period_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,7 +412,7 @@ def fatal_causes_by_age_job(spark: SparkSession, folder: str,
                             as_of: dt.date | None = None) -> DataFrame:
     ex = Exports(spark, folder)
     as_of = as_of or default_as_of(ex.cleaned_crashes)
-    long, wide = fatal_causes_by_age(ex.cleaned_crashes, ex.cleaned_people, as_of)
+    long, wide = fatal_causes_by_age(ex.cleaned_crashes, ex.unmatched_people, as_of)
     store = FolderTables(session.run_dir(spark, "fatal_causes_by_age"))
     publish(store, "fatal_causes_by_age", wide)
     served = store.read(spark, SERVING["fatal_causes_by_age"][0])
@@ -428,7 +428,7 @@ def crashes_by_type_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_involvement_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
-    return repeat_involvement(ex.cleaned_crashes, ex.cleaned_people)
+    return repeat_involvement(ex.cleaned_crashes, ex.unmatched_people)
 
 
 def make_frequency_profile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens import session
 from roadlens.operators import cleaning
+from roadlens.schemas import PEOPLE_KEPT, VEHICLES_KEPT
 from roadlens.sources import tables
 
 
@@ -50,6 +51,19 @@ class Exports:
     def cleaned_vehicles(self) -> DataFrame:
         return cleaning.clean_vehicles(self.vehicles, self.cleaned_crashes)
 
+    # Reports that join people or vehicles with cleaned crashes anyway start from these.
+    # From cleaned ones, they would read the wide crash table again for each.
+
+    @cached_property
+    def unmatched_people(self) -> DataFrame:
+        """Cleaned people, and those whose crash did not survive."""
+        return self.people.select(*PEOPLE_KEPT)
+
+    @cached_property
+    def unmatched_vehicles(self) -> DataFrame:
+        """Cleaned vehicles, and those whose crash did not survive."""
+        return self.vehicles.where("make is not null").select(*VEHICLES_KEPT)
+
 
 @dataclass
 class CleanZone:
