@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import byte_alphabet, read_table, python_ready
+from roadlens.llm.common import byte_alphabet, python_ready, read_table, unused_name
 
 MAX_WORDS = 1_000_000  # the memory of words is emptied beyond it
 _NONE = 1 << 62  # no merge of this pair
@@ -156,9 +156,9 @@ def encode_and_decode(df: DataFrame, vocabulary: str, text: str = "text",
             found = [codec.encode(t) for t in texts.fillna("")]
             yield pd.DataFrame({"ids": found, "decoded": [codec.decode(x) for x in found]})
 
-    both = df.withColumn("_coded", coded(F.col(text)))
-    return both.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}
-                            ).drop("_coded")
+    both = unused_name(df, "coded")
+    return df.withColumn(both, coded(F.col(text))).withColumns(
+        {ids: F.col(f"{both}.ids"), decoded: F.col(f"{both}.decoded")}).drop(both)
 
 
 def default_vocabulary() -> str:

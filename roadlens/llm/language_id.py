@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import read_table, python_ready
+from roadlens.llm.common import python_ready, read_table, unused_name
 
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -141,10 +141,10 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text",
             yield pd.DataFrame([shared.value.predict(t) for t in texts],
                                columns=["lang", "score"])
 
-    return df.withColumn("_language", predicted(F.col(text))).withColumns({
-        "lang_pred": F.col("_language.lang"), "score": F.col("_language.score"),
-        "rejected": (F.col("_language.lang") == UNKNOWN) | (F.col("_language.score") < reject_below),
-    }).drop("_language")
+    both = unused_name(df, "language")
+    lang, score = F.col(f"{both}.lang"), F.col(f"{both}.score")
+    return df.withColumn(both, predicted(F.col(text))).withColumns({
+        "lang_pred": lang, "score": score, "rejected": (lang == UNKNOWN) | (score < reject_below)}).drop(both)
 
 
 def held_out(key: str = "doc_id") -> F.Column:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import python_ready, read_table
+from roadlens.llm.common import python_ready, read_table, unused_name
 from roadlens.operators.components import connected_components
 from roadlens.session import materialize
 
@@ -149,7 +149,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
     Rows are in one group if a chain of fingerprints connects them, each at most
     ``max_bits`` bits from the next. ASCII letters count as lower case. Texts of fewer
     than ``words`` words have one shingle. Null and blank texts have fingerprint 0 and
-    are linked like others. Existing columns of these names are replaced.
+    are linked like others. Rows that share a key get its smallest fingerprint and group.
+    Existing columns of these names are replaced.
     """
     python_ready(df.sparkSession)
 
@@ -165,10 +166,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
         "fp", "first", F.coalesce("component", "fp").alias("component"))
     heads = member.groupBy("component").agg(F.min("first").alias("component_id"))
     named = known.join(member.join(heads, "component").select("fp", "component_id"), "fp")
-    named = named.groupBy("_key").agg(F.first("fp").alias("fingerprint"),
-                                      F.min("component_id").alias("component_id"))
-    return (df.drop("fingerprint", "component_id").join(named, df[key].eqNullSafe(named["_key"]))
-            .drop("_key"))
+    own = unused_name(df, "own")
+    named = named.groupBy(F.col("_key").alias(own)).agg(F.min("fp").alias("fingerprint"),
+                                                        F.min("component_id").alias("component_id"))
+    return df.drop("fingerprint", "component_id").join(named, df[key].eqNullSafe(named[own])).drop(own)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import read_table
+from roadlens.llm.common import read_table, unused_name
 from roadlens.session import materialize
 
 MAX_BLOCKS, BLOCK_WORDS, SHARD_BLOCKS, SHARD_WORDS = 4096, 2048, 256, 20_000_000
@@ -156,10 +156,11 @@ def mix(df: DataFrame, weights: list[float], key: str = "doc_id", text: str = "t
     plan = plan_mix(df, weights, key, text, source, most, seed).where(F.size("shards") > 0).select(
         "_key", "_source", "shards")
     taken = df.join(plan, df[key].eqNullSafe(plan["_key"]) & df[source].eqNullSafe(plan["_source"]))
-    placed = taken.select(*(df[c] for c in df.columns), F.posexplode("shards").alias("_turn", "_shard"))
-    order = F.xxhash64(F.col(key).cast("string"), F.col("_turn"), F.lit(seed + 1))
-    return (placed.withColumn("_order", order).repartition("_shard")
-            .sortWithinPartitions("_shard", "_order").select(*df.columns))
+    turn, shard, order = (unused_name(df, name) for name in ("turn", "shard", "order"))
+    placed = taken.select(*(df[c] for c in df.columns), F.posexplode(plan["shards"]).alias(turn, shard))
+    drawn = F.xxhash64(F.col(key).cast("string"), F.col(turn), F.lit(seed + 1))
+    return (placed.withColumn(order, drawn).repartition(shard)
+            .sortWithinPartitions(shard, order).select(*df.columns))
 
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]

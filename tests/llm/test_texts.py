@@ -237,3 +237,23 @@ def test_rare_languages_are_learned_within_the_row_limit(spark):
     rows = [(i, chr(97 + i % 20) * 5, f"l{i % 20}") for i in range(2000)] + [(9999, "zzzz zz", "rare")]
     model = language_id.fit(spark.createDataFrame(rows, "id int, text string, lang string"), "id", max_rows=210)
     assert len(model.languages) == 21 and model.predict("zzzz")[0] == "rare"
+
+
+def test_further_columns_keep_their_values_whatever_their_names(spark, odd_documents):
+    names = ["language", "coded", "own", "turn", "SHARD", "order", "shards", "_key", "_source"]
+    df = odd_documents.drop("score").withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model = language_id.train(["the cat is here", "der Hund ist da"] * 20, ["en", "de"] * 20)
+    for found in (language_id.identify(df, model), bpe_codec.encode_and_decode(df, vocabulary),
+                  simhash.near_duplicates(df), source_mix.mix(df, [1.0])):
+        rows = found.select("doc_id", *names).distinct().collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
+def test_rows_that_share_a_key_share_a_fingerprint(spark):
+    df = spark.createDataFrame([(1, "one two three four five"), (1, "six seven eight nine ten"), (2, None)],
+                               "doc_id long, text string")
+    prints = [simhash.near_duplicates(df.where(F.col("text") == t)).first().fingerprint
+              for t in ("one two three four five", "six seven eight nine ten")]
+    rows = [r.fingerprint for r in simhash.near_duplicates(df).where("doc_id = 1").collect()]
+    assert rows == [min(prints)] * 2
