@@ -3,7 +3,8 @@
 Vectors are grouped into buckets of similar length, the longest first. A query starts
 with a threshold: its k-th best product with the longest vectors of all. In a bucket
 that threshold, divided by both lengths, is the least cosine a vector must have. Above 1
-the whole bucket is skipped. For a high cosine, the query's largest coordinates bound
+the whole bucket is skipped; queries are not even sent to buckets that are too short for
+all queries of their block. For a high cosine, the query's largest coordinates bound
 what a vector's coordinates may be, and only vectors within the bounds are looked at.
 For a low one, only the vectors' lengths are compared. What is left is verified by its
 exact product, so the result is that of a full comparison.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import read_table
-from roadlens.llm.vector_blocks import (best, materialize, meet, pack, query_blocks, same_width,
+from roadlens.llm.vector_blocks import (best, materialize, pack, query_blocks, same_width,
                                         top_rows, unpack, usable_vectors)
 
 BUCKET, SEEDS = 4096, 2048
@@ -100,6 +101,37 @@ def _search(k: int):
     return searched
 
 
+def with_longest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add to each block the length of its longest vector."""
+    for batch in batches:
+        yield batch.assign(longest=[float(np.linalg.norm(unpack(r.ids, r.vectors, r.width)[1], axis=1).max())
+                                    for r in batch.itertuples()])
+
+
+def meet_promising(blocks: DataFrame, queries: DataFrame, steps: int = 1000) -> DataFrame:
+    """Every block beside the query blocks that may find something in it, whose columns
+    get the prefix ``q_``.
+
+    A query block needs vectors of length ``reach``. Blocks are classed by ``longest``, in
+    at most ``steps`` classes, and numbered from the longest class on. A query block is
+    repeated for each number down to the class of its ``reach``.
+    """
+    shares = [i / steps for i in range(steps)]
+    bounds = sorted(set(blocks.agg(F.percentile_approx("longest", shares)).first()[0] or [0.0]))
+    kind = lambda length: F.greatest(
+        F.size(F.filter(F.lit(bounds), lambda x: x <= F.col(length))), F.lit(1)).alias("kind")
+    sizes = dict(blocks.groupBy(kind("longest")).count().collect())
+    counts = [sizes.get(i + 1, 0) for i in range(len(bounds))]
+    ends = [sum(counts[i:]) for i in range(len(bounds))]
+    of_kind = lambda values, length: F.element_at(F.lit(values), kind(length)).cast("long")
+    dealt = blocks.withColumn("slot", of_kind(ends, "longest") - 1 - F.pmod(
+        F.xxhash64("ids"), of_kind(counts, "longest")))
+    asked = queries.where(of_kind(ends, "reach") > 0).select(
+        *(F.col(c).alias(f"q_{c}") for c in queries.columns),
+        F.explode(F.sequence(F.lit(0).cast("long"), of_kind(ends, "reach") - 1)).alias("slot"))
+    return dealt.join(asked, "slot").drop("slot")
+
+
 def largest_products(df: DataFrame, key: str, vector: str, every: int, k: int) -> DataFrame:
     """The ``k`` largest inner products of each query vector with the other vectors.
 
@@ -116,7 +148,8 @@ def largest_products(df: DataFrame, key: str, vector: str, every: int, k: int) -
     seed_ids = np.array([s.id for s in seeds], np.int64)
     seed_rows = np.array([s.v + [0.0] * (width - len(s.v)) for s in seeds]).reshape(-1, width)
 
-    def floors(ids: bytes, packed: bytes, q_width: int) -> bytes:
+    def floors(ids: bytes, packed: bytes, q_width: int) -> tuple[bytes, float]:
+        """The threshold of each query, and the least length that a partner of any has."""
         asked, queries = unpack(ids, packed, q_width)
         rows, queries = same_width(seed_rows, queries)
         out = np.full(len(asked), -np.inf)
@@ -124,17 +157,22 @@ def largest_products(df: DataFrame, key: str, vector: str, every: int, k: int) -
             scores = products(rows, query)[seed_ids != asked[i]]
             if len(scores) >= k:
                 out[i] = np.partition(scores, -k)[-k]
-        return out.tobytes()
+        length = np.linalg.norm(queries, axis=1)
+        reach = np.where((out > 0) & (length > 0), out / np.maximum(length, 1e-300), 0.0)
+        return out.tobytes(), float(reach.min()) * (1 - _SLACK)
 
     def with_floors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(floors=[floors(r.ids, r.vectors, r.width) for r in batch.itertuples()])
+            found = [floors(r.ids, r.vectors, r.width) for r in batch.itertuples()]
+            yield batch.assign(floors=[f for f, _ in found], reach=[r for _, r in found])
 
     queries = query_blocks(vectors, every).mapInPandas(
-        with_floors, "ids binary, vectors binary, width int, floors binary")
+        with_floors, "ids binary, vectors binary, width int, floors binary, reach double")
     by_length = vectors.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(
         F.desc("length"), "id")
-    pairs = meet(materialize(pack(by_length, BUCKET)), materialize(queries))
+    buckets = pack(by_length, BUCKET).mapInPandas(
+        with_longest, "ids binary, vectors binary, width int, longest double")
+    pairs = meet_promising(materialize(buckets), materialize(queries))
     found = pairs.mapInPandas(_search(k), "query_id long, vec_id long, score long")
     return best(found, k)
 

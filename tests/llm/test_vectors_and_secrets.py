@@ -31,6 +31,27 @@ def test_largest_products_equal_full_comparison(vectors):
     assert got == want
 
 
+def test_queries_skip_buckets_of_short_vectors_before_the_shuffle(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = np.round(rng.normal(size=(1200, 6)) * rng.choice([5, 50, 5000], (1200, 1)))
+    met, meet = [], inner_product_search.meet_promising
+
+    def noted(blocks, queries):
+        pairs = meet(blocks, queries)
+        met.append((pairs.count(), blocks.count() * queries.count()))
+        return pairs
+
+    monkeypatch.setattr(inner_product_search, "BUCKET", 30)
+    monkeypatch.setattr(inner_product_search, "meet_promising", noted)
+    df = spark.createDataFrame([*enumerate(rows.tolist())], "id long, v array<double>")
+    found = inner_product_search.largest_products(df, "id", "v", every=40, k=5).collect()
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found}
+    assert got == {(q, i + 1): (x, int(rows[q] @ rows[x])) for q in range(0, 1200, 40)
+                   for i, x in enumerate(_best(rows @ rows[q], q))}
+    assert 0 < met[0][0] < met[0][1] / 2
+    assert inner_product_search.largest_products(df.limit(0), "id", "v", every=40, k=5).isEmpty()
+
+
 def test_embeddings_without_finite_numbers_take_no_part(spark, tmp_path):
     rows = [(i, [float(i), 1.0]) for i in range(8)]
     odd = [(50 + i, [x, 1.0]) for i, x in enumerate([float("inf"), float("-inf"), float("nan"), None])]
