@@ -4,7 +4,7 @@ import pytest
 
 from roadlens import session
 from roadlens.operators import cleaning
-from roadlens.plans import crash_reports
+from roadlens.plans import audits, crash_reports
 from roadlens.schemas import PEOPLE_KEPT, VEHICLES_KEPT
 
 
@@ -43,3 +43,9 @@ def test_reports_pair_people_with_crashes_by_a_shuffle(spark, tmp_path, monkeypa
     monkeypatch.setattr(session, "materialize", lambda df: steps.append(df) or materialize(df))
     steps.append(report(crashes, people, *[vehicles] * uses_vehicles))
     assert not [line for df in steps for line in _broadcasts(df)]
+
+
+def test_orphans_are_found_by_a_shuffle(spark, tmp_path):
+    counts = audits.orphan_children_audit(*_tables(spark, tmp_path))
+    assert not _broadcasts(counts)
+    assert sorted(map(tuple, counts.collect())) == [("people", 5, 2, 2), ("vehicles", 5, 2, 2)]
