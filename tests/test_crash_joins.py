@@ -49,3 +49,11 @@ def test_orphans_are_found_by_a_shuffle(spark, tmp_path):
     counts = audits.orphan_children_audit(*_tables(spark, tmp_path))
     assert not _broadcasts(counts)
     assert sorted(map(tuple, counts.collect())) == [("people", 5, 2, 2), ("vehicles", 5, 2, 2)]
+
+
+def test_merged_reports_replace_others_by_a_shuffle(spark, tmp_path):
+    crashes = _tables(spark, tmp_path)[0].selectExpr(
+        "crash_record_id", "'AMENDED' as report_type", "'01/01/2020 10:00:00 AM' as date_police_notified")
+    merged = audits.merge_crash_reports(crashes, crashes.where("crash_record_id = 'a'"))
+    assert not _broadcasts(merged)
+    assert sorted(str(r.crash_record_id) for r in merged.collect()) == ["None", "a", "b"]
