fatal_crash_patterns: count only patterns whose halves are frequent

Symptom: fatal_crash_patterns shuffled 80 MB to list 3,176 patterns of 151,200 crashes.
Evidence: A cube over all eight circumstances repeated each kind of crash 256 times; 1,343,607 partial counts (75 MB) were shuffled, nearly all of patterns too rare to be listed, and a task held 186 MB.
Fix: Find the frequent patterns over the first four and the last four circumstances, and count only their combinations. At one percent, each half has at most 1,600 patterns however many crashes there are, so they are broadcast.
Effect: at 1 GB of input CPU 379 -> 308 s, shuffle 0.58 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 269 -> 36 MB; at 6 GB of input CPU 861 -> 606 s, shuffle 1.45 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 405 -> 36 MB; with hot keys, at 1 GB of input CPU 380 -> 336 s, shuffle 0.58 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 269 -> 36 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import session
@@ -16,13 +16,30 @@ CIRCUMSTANCES = ["weather_condition", "lighting_condition", "roadway_surface_con
                  "traffic_control_device", "posted_speed_limit", "first_crash_type", "prim_contributory_cause"]
 
 
+def _with_patterns(crashes: DataFrame, common: DataFrame, circumstances: list[str], enough: Column) -> DataFrame:
+    """``crashes`` once for each pattern over ``circumstances`` that it matches and that is
+    ``enough`` in ``common``, in columns with the prefix ``pattern_``.
+
+    However many crashes there are, few patterns are so frequent: with four circumstances and
+    one percent, at most 100 for each of the 16 choices of open ones. So they are broadcast.
+    """
+    # A null that stands for a missing or rare value, not for an open circumstance, is no pattern.
+    fixed = reduce(lambda a, b: a & b, [(F.grouping(c) == 1) | F.col(c).isNotNull() for c in circumstances])
+    patterns = common.cube(*circumstances).agg(F.sum("crashes").alias("crashes"), fixed.alias("fixed")).where(
+        "fixed").where(enough).select(*[F.col(c).alias(f"pattern_{c}") for c in circumstances])
+    matches = reduce(lambda a, b: a & b, [F.col(f"pattern_{c}").isNull() | (F.col(f"pattern_{c}") == F.col(c))
+                                          for c in circumstances])
+    return crashes.join(F.broadcast(patterns), matches)
+
+
 def fatal_crash_patterns(cleaned_crashes: DataFrame, percent: int = 1) -> DataFrame:
     """Every combination of circumstances that at least ``percent`` of the crashes share.
 
     A circumstance that a pattern leaves open is null. ``lift`` is the share of fatal crashes
     in a pattern beside that in all crashes. Values too rare to be in any pattern are dropped
     first, and equal crashes are counted together, so what is combined are few kinds of
-    crashes, however many there are.
+    crashes, however many there are. A pattern is only counted if both its halves, the first
+    four circumstances and the last, are frequent enough by themselves.
     """
     typed = cleaned_crashes.select(*CIRCUMSTANCES, F.coalesce(lenient_int("injuries_fatal") > 0, F.lit(False)).alias("fatal"))
     kinds = session.materialize(typed.groupBy(*CIRCUMSTANCES).agg(
@@ -33,15 +50,19 @@ def fatal_crash_patterns(cleaned_crashes: DataFrame, percent: int = 1) -> DataFr
     frequent = {c: [] for c in CIRCUMSTANCES}
     for row in values.collect():  # at most 100 / percent of each circumstance
         frequent[row.name].append(row.value)
-    common = kinds.select(*[F.when(F.col(c).isin(found), F.col(c)).alias(c) for c, found in frequent.items()],
-                          "crashes", "fatal_crashes").groupBy(*CIRCUMSTANCES).agg(
+    common = session.materialize(kinds.select(
+        *[F.when(F.col(c).isin(found), F.col(c)).alias(c) for c, found in frequent.items()],
+        "crashes", "fatal_crashes").groupBy(*CIRCUMSTANCES).agg(
+        F.sum("crashes").alias("crashes"), F.sum("fatal_crashes").alias("fatal_crashes")))
+    enough = F.col("crashes") * 100 >= n * percent
+    half = len(CIRCUMSTANCES) // 2
+    matched = common
+    for circumstances in (CIRCUMSTANCES[:half], CIRCUMSTANCES[half:]):
+        matched = _with_patterns(matched, common, circumstances, enough)
+    patterns = matched.groupBy(*[F.col(f"pattern_{c}").alias(c) for c in CIRCUMSTANCES]).agg(
         F.sum("crashes").alias("crashes"), F.sum("fatal_crashes").alias("fatal_crashes"))
-    # A null that stands for a missing or rare value, not for an open circumstance, is no pattern.
-    fixed = reduce(lambda a, b: a & b, [(F.grouping(c) == 1) | F.col(c).isNotNull() for c in CIRCUMSTANCES])
-    cube = common.cube(*CIRCUMSTANCES).agg(
-        F.sum("crashes").alias("crashes"), F.sum("fatal_crashes").alias("fatal_crashes"), fixed.alias("fixed"))
     lift = F.col("fatal_crashes") / F.col("crashes") / F.lit(fatal / n) if fatal else F.lit(None).cast("double")
-    return cube.where("fixed").where(F.col("crashes") * 100 >= n * percent).where(
+    return patterns.where(enough).where(
         F.coalesce(*CIRCUMSTANCES).isNotNull()).select(*CIRCUMSTANCES, "crashes", "fatal_crashes", lift.alias("lift"))
 
 
